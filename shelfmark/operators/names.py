@@ -40,11 +40,15 @@ def _first_field_last_a(rec: Column, tag: str) -> Column:
     return M.last_of_code(first, "a")
 
 
-def name_forms(parsed_auth: DataFrame) -> DataFrame:
-    """One row per 200, 400 and 700 field of personal authority records (type 200)."""
+def name_forms(parsed_auth: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per 200, 400 and 700 field of personal authority records (type 200).
+
+    ``carry`` names record columns (such as source_authid) passed through to
+    every form of the record, so later steps need no join back.
+    """
     rec = F.col("rec")
     personal = parsed_auth.where(rec.isNotNull()).where(auth_type(rec) == "200").select(
-        "auth_id", "server_id",
+        "auth_id", "server_id", *carry,
         _first_field_last_a(rec, "010").alias("isni_raw"),
         _first_field_last_a(rec, "100").alias("f100"),
         F.posexplode(M.datafields(rec)).alias("i", "f"),
@@ -55,7 +59,7 @@ def name_forms(parsed_auth: DataFrame) -> DataFrame:
         (F.col("i") + 1).cast("int").alias("field_pos"),
         f["_tag"].cast("int").alias("field"),
         *[M.last_of_code(f, c).alias(f"sub_{c}") for c in SUBFIELD_CODES],
-        "isni_raw", "f100",
+        "isni_raw", "f100", *carry,
     )
 
 
@@ -145,7 +149,8 @@ NORMALIZED_COLUMNS = ["id", "auth_id", "server_id", "isni", "field", "lang", "en
                       "given_name", "dates", "roman", "full_name"]
 
 
-def normalize_forms(forms: DataFrame, fold: bool = False, prefix_servers: Sequence[int] = PREFIX_SERVERS) -> DataFrame:
+def normalize_forms(forms: DataFrame, fold: bool = False, prefix_servers: Sequence[int] = PREFIX_SERVERS,
+                    carry: Sequence[str] = ()) -> DataFrame:
     """The whole chain over raw name forms, giving the normalised name-form table.
 
     Dates, ISNI and numeral come from the raw subfields of the same row, so
@@ -157,7 +162,7 @@ def normalize_forms(forms: DataFrame, fold: bool = False, prefix_servers: Sequen
     return languaged.select(
         (F.col("auth_id") * F.lit(FORM_ID_BASE) + F.col("field_pos")).alias("id"),
         "auth_id", "server_id", F.col("_isni").alias("isni"), "field", "lang", "entryname", "initials",
-        "given_name", F.col("_dates").alias("dates"), F.col("_roman").alias("roman"), "full_name",
+        "given_name", F.col("_dates").alias("dates"), F.col("_roman").alias("roman"), "full_name", *carry,
     )
 
 
@@ -177,3 +182,64 @@ def replace_name_forms(stored: DataFrame, fresh: DataFrame, processed_auth_ids:
     """
     keep = stored.join(processed_auth_ids.select("auth_id").distinct(), "auth_id", "left_anti")
     return keep.select(*NORMALIZED_COLUMNS).unionByName(fresh.select(*NORMALIZED_COLUMNS))
+
+
+# Words: maximal runs of letters, with apostrophes allowed between letters.
+WORD_PATTERN = r"\p{L}+(?:['’]\p{L}+)*"
+# Lossless tokens: a word, or any single character outside a word.
+TOKEN_PATTERN = WORD_PATTERN + r"|(?s:.)"
+
+
+def _is_mixed(word: Column) -> Column:
+    return word.rlike(r"\p{IsCyrillic}") & word.rlike(r"\p{IsLatin}")
+
+
+def _strip_to(word: Column, letters: str) -> Column:
+    return F.regexp_replace(word, f"[^{letters}]", "")
+
+
+def mixed_script_audit(completed: DataFrame, cols: Sequence[str] = ("entryname", "given_name")) -> DataFrame:
+    """Words mixing Cyrillic and Latin letters, with the look-alikes found on each side."""
+    texts = completed.select("auth_id", "field_pos", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("col"), F.col(c).alias("text")) for c in cols])).alias("t")).select(
+        "auth_id", "field_pos", "t.col", "t.text")
+    words = texts.select("auth_id", "field_pos", "col",
+                         F.posexplode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0))
+                         .alias("i", "word"))
+    return words.where(_is_mixed(F.col("word"))).select(
+        "auth_id", "field_pos", "col", (F.col("i") + 1).cast("int").alias("word_ord"), "word",
+        _strip_to(F.col("word"), TX.CYRILLIC_LOOKALIKES).alias("cyr_lookalikes"),
+        _strip_to(F.col("word"), TX.LATIN_LOOKALIKES).alias("lat_lookalikes"))
+
+
+def _repair_token(tok: Column) -> Column:
+    """Move a mixed word to the script of its unambiguous letters; other tokens unchanged."""
+    unamb_cyr = tok.rlike(f"(?=[^{TX.CYRILLIC_LOOKALIKES}])\\p{{IsCyrillic}}")
+    unamb_lat = tok.rlike(f"(?=[^{TX.LATIN_LOOKALIKES}])\\p{{IsLatin}}")
+    mixed = _is_mixed(tok)
+    return (F.when(mixed & unamb_cyr & ~unamb_lat, TX.to_cyrillic_lookalikes(tok))
+            .when(mixed & unamb_lat & ~unamb_cyr, TX.to_latin_lookalikes(tok))
+            .otherwise(tok))
+
+
+def repair_text(text: Column) -> tuple[Column, Column]:
+    """(repaired text, number of words changed) for one text column."""
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
+    pairs = F.transform(tokens, lambda t: F.struct(t.alias("old"), _repair_token(t).alias("new")))
+    repaired = F.array_join(F.transform(pairs, lambda p: p["new"]), "")
+    changed = F.size(F.filter(pairs, lambda p: p["old"] != p["new"]))
+    return F.when(text.isNull(), text).otherwise(repaired), changed
+
+
+def homoglyph_repair(completed: DataFrame, cols: Sequence[str] = ("entryname", "given_name")) -> DataFrame:
+    """Repair look-alike letters in name columns; all other text stays byte for byte."""
+    out = completed.select("auth_id", "field_pos", *cols)
+    counts = []
+    for c in cols:
+        fixed, n = repair_text(F.col(c))
+        out = out.withColumn(f"_n_{c}", n).withColumn(c, fixed)
+        counts.append(F.col(f"_n_{c}"))
+    total = counts[0]
+    for n in counts[1:]:
+        total = total + n
+    return out.select("auth_id", "field_pos", *cols, total.cast("int").alias("n_repaired"))
