@@ -12,7 +12,16 @@ def report_export(df: DataFrame, path: str) -> None:
     Spark writes one part file per partition, in parallel; NULL stays an empty
     field rather than the text 'None'.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+    spark = df.sparkSession
+    # Report headers may differ only by case (Author and author), which the
+    # file writer accepts only under case-sensitive resolution.
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        (df.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+         .csv(path))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
 
 
 WORKLIST_HEADER = "Merge Links:"
