@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from shelfmark.functions.ids import dense_index
 from shelfmark.functions.phonetic import block_key
 from shelfmark.functions.similarity import jaro_winkler_similarity
 from shelfmark.session import ensure_checkpoint_dir
@@ -271,23 +272,9 @@ def _level_grid(spark: SparkSession) -> DataFrame:
 
 
 def indexed_nodes(features: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, int]:
-    """Give each node a dense index 0..n-1 without a global sort.
-
-    Per-partition counts (one row per partition) give offsets; the index is
-    the offset plus the row's position inside its partition. The result is
-    checkpointed so a recomputation cannot renumber rows.
-    """
-    spark = features.sparkSession
-    ensure_checkpoint_dir(spark)
-    tagged = features.select(*cols).withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    n = tagged.count()
-    idx = tagged.join(F.broadcast(offsets.select("_pid", "_off", "_m0")), "_pid").select(
-        *cols, (F.col("_off") + F.col("_mid") - F.col("_m0")).alias("_idx"))
-    return idx, n
+    """Nodes with a dense 0-based ``_idx`` (by id) and the node count."""
+    idx = dense_index(features.select(*cols), ["id"])
+    return idx, idx.count()
 
 
 def sample_pairs(features: DataFrame, max_pairs: int = MAX_U_PAIRS, seed: int = 42) -> DataFrame:

@@ -18,6 +18,16 @@ from shelfmark.sources import tables as T
 from shelfmark.sources.export import report_export
 
 
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+HIGH_WATER_MARKS_SQL = """
+SELECT 'biblio' AS kind, server_id, max(lastupdated) AS mark, count(*) AS n_records
+FROM catalog_biblio GROUP BY server_id
+UNION ALL
+SELECT 'auth' AS kind, server_id, max(lastupdated) AS mark, count(*) AS n_records
+FROM catalog_auth GROUP BY server_id
+"""
+
+
 def parsed_biblio(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO))
 
