@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 # Table names of the union catalogue.
 SERVERS = "library_servers"
@@ -29,7 +31,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table; zone-less times (stored as UTC) become ordinary timestamps."""
+    return as_utc_timestamps(spark.read.parquet(table_path(data_dir, name)))
+
+
+def as_utc_timestamps(df: DataFrame) -> DataFrame:
+    """Cast every ``timestamp_ntz`` column to ``timestamp``; the jobs run with a UTC session zone."""
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
