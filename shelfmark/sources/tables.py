@@ -25,14 +25,36 @@ SPARQL_RESPONSES = "sparql_responses"
 ISBN_RANGE_GROUPS = "isbn_range_groups"
 CROSSWALK = "crosswalk_rules"
 
+# Tables whose rows carry XML or JSON payloads that every job parses.
+PAYLOAD_TABLES = frozenset({BIBLIO, AUTH, PAGES, ISNI_RESPONSES, SPARQL_RESPONSES})
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; zone-less times (stored as UTC) become ordinary timestamps."""
-    return as_utc_timestamps(spark.read.parquet(table_path(data_dir, name)))
+    """Read one table; zone-less times (stored as UTC) become ordinary timestamps.
+
+    Payload tables are spread over the cluster's cores when the files give
+    fewer splits than that (see ``spread_thin_scan``).
+    """
+    df = as_utc_timestamps(spark.read.parquet(table_path(data_dir, name)))
+    return spread_thin_scan(df) if name in PAYLOAD_TABLES else df
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Parsing a payload costs far more than reading it, and a file written as
+    one row group is read by one task. Large inputs already have many splits
+    and pass through untouched, so the extra shuffle only ever moves small
+    data. Column pruning and filters still reach the scan below it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def as_utc_timestamps(df: DataFrame) -> DataFrame:
