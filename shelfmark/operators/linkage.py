@@ -111,10 +111,9 @@ def approx_heavy_blocks(keyed: DataFrame, phi: float = 0.01) -> DataFrame:
     """
     keyed = keyed.where(F.col("surname_key").isNotNull())
     counts = keyed.groupBy("surname_key").agg(F.count(F.lit(1)).alias("est_forms"))
-    total = keyed.agg(F.count(F.lit(1)).alias("n_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("est_forms") >= F.lit(phi) * F.col("n_total"))
-            .select("surname_key", "est_forms", (F.col("est_forms") / F.col("n_total")).alias("share")))
+    n_total = keyed.count()  # one number reaches the driver
+    return (counts.where(F.col("est_forms") >= F.lit(phi * n_total))
+            .select("surname_key", "est_forms", (F.col("est_forms") / F.lit(max(n_total, 1))).alias("share")))
 
 
 # ---------------------------------------------------------------- pairs
@@ -242,21 +241,19 @@ def estimate_prior(features: DataFrame, recall: float = DEFAULT_RECALL) -> DataF
 
     |A ∪ B| = |A| + |B| - |A ∩ B| with A = same (entryname, lang), B = same isni.
     """
-    def pair_count(keys: Sequence[str]) -> DataFrame:
+    def pair_count(keys: Sequence[str]) -> int:
         grouped = features.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys))).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"))
-        return grouped.agg(F.coalesce(F.sum(F.col("_n") * (F.col("_n") - 1) / 2), F.lit(0)).cast("long").alias("p"))
+        row = grouped.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2).cast("long").alias("p")).collect()[0]
+        return row["p"] or 0
 
-    a = pair_count(["entryname", "lang"]).withColumnRenamed("p", "a")
-    b = pair_count(["isni"]).withColumnRenamed("p", "b")
-    ab = pair_count(["entryname", "lang", "isni"]).withColumnRenamed("p", "ab")
-    n = features.agg(F.count(F.lit(1)).alias("n_forms"))
-    out = n.crossJoin(a).crossJoin(b).crossJoin(ab)  # four one-row aggregates
-    rule_pairs = (F.col("a") + F.col("b") - F.col("ab")).cast("long")
-    all_pairs = F.col("n_forms") * (F.col("n_forms") - 1) / 2
-    return out.select(
-        "n_forms", rule_pairs.alias("n_rule_pairs"),
-        F.when(all_pairs > 0, (rule_pairs / F.lit(recall)) / all_pairs).alias("prior"))
+    # Each count is a distributed aggregation; only the four totals reach the driver.
+    n_forms = features.count()
+    rule_pairs = pair_count(["entryname", "lang"]) + pair_count(["isni"]) - pair_count(["entryname", "lang", "isni"])
+    all_pairs = n_forms * (n_forms - 1) / 2
+    prior = (rule_pairs / recall) / all_pairs if all_pairs > 0 else None
+    return features.sparkSession.createDataFrame(
+        [(n_forms, rule_pairs, prior)], "n_forms bigint, n_rule_pairs bigint, prior double")
 
 
 def _unpivot_levels(df: DataFrame) -> DataFrame:
@@ -290,8 +287,8 @@ def sample_pairs(features: DataFrame, max_pairs: int = MAX_U_PAIRS, seed: int =
     idx, n = indexed_nodes(features, cols)
     total = n * (n - 1) // 2
     if total == 0:
-        return _side(idx, "_l", cols).limit(0).crossJoin(_side(idx, "_r", cols).limit(0))
-    if total <= max_pairs:
+        ij = spark.createDataFrame([], "i bigint, j bigint")
+    elif total <= max_pairs:
         k = spark.range(total).select(F.col("id").alias("k"))
         # Row i holds pairs (i, i+1..n-1); decode k by the triangular offset.
         nn = F.lit(float(n))

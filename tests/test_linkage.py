@@ -108,3 +108,19 @@ def test_dense_index_is_consecutive(spark):
     df = spark.range(0, 1000, 3).repartition(5).withColumnRenamed("id", "k")
     idx = [r._idx for r in dense_index(df, ["k"]).orderBy("k").collect()]
     assert idx == list(range(len(idx)))
+
+
+def test_prior_counts_rule_pairs_once(spark):
+    rows = [(i, f"name{i}", "ukr", None) for i in range(100)]
+    rows[0] = (0, "A", "ukr", "Y")
+    rows[1] = (1, "A", "ukr", "Y")          # same name and same ISNI: one pair, not two
+    for i in (2, 3, 4):
+        rows[i] = (i, "B", "ukr", None)     # three pairs
+    for i in (5, 6, 7, 8):
+        rows[i] = (i, f"n{i}", "rus", "X")  # six pairs through the ISNI
+    rows[9] = (9, "C", None, None)
+    rows[10] = (10, "C", None, None)        # no language: no pair
+    feats = spark.createDataFrame(rows, "id long, entryname string, lang string, isni string")
+    r = L.estimate_prior(feats).collect()[0]
+    assert (r.n_forms, r.n_rule_pairs) == (100, 10)
+    assert abs(r.prior - 20 / 4950) < 1e-15
