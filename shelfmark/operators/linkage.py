@@ -97,7 +97,8 @@ def block_size_profile(keyed: DataFrame) -> DataFrame:
     sizes = keyed.where(F.col("surname_key").isNotNull()).groupBy("surname_key").agg(
         F.count(F.lit(1)).alias("n_forms"), F.countDistinct("server_id").alias("n_servers"))
     sizes = sizes.withColumn("n_pairs", (F.col("n_forms") * (F.col("n_forms") - 1) / 2).cast("long"))
-    # One row per key: a global rank over the (small) key table.
+    # One row per key, and keys are an initial letter plus three Soundex digits, so the key
+    # table is bounded (letters x 1000) whatever the data size: a global rank over it is safe.
     w = Window.orderBy(F.col("n_pairs").desc(), F.col("surname_key"))
     return sizes.select("surname_key", "n_forms", "n_pairs", "n_servers",
                         F.row_number().over(w).cast("int").alias("rank"))
