@@ -42,10 +42,12 @@ def marc_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.marc_shred(X.with_parsed(recs))
 
 
-def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected payloads of both catalogue tables with their reason."""
+def record_quarantine(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Rejected payloads of both catalogue tables with their reason; written to ``rejects_path`` when given."""
     recs = X.stored_records(T.read_table(spark, data_dir, T.BIBLIO), T.read_table(spark, data_dir, T.AUTH))
     _, rejects = X.record_quarantine(recs)
+    if rejects_path:
+        T.write_table(rejects, rejects_path)
     return rejects
 
 

@@ -104,16 +104,27 @@ def estimate_m(spark: SparkSession, data_dir: str) -> DataFrame:
     return LinkageRun(spark, data_dir).m_u
 
 
-def score_pairs(spark: SparkSession, data_dir: str, threshold: float = L.MATCH_THRESHOLD) -> DataFrame:
-    return LinkageRun(spark, data_dir).scored(threshold)
+def score_pairs(spark: SparkSession, data_dir: str, threshold: float = L.MATCH_THRESHOLD,
+                params_path: str | None = None) -> DataFrame:
+    """Scored pairs; with ``params_path`` the parameters used (prior, m and u) are written beside them."""
+    run = LinkageRun(spark, data_dir)
+    if params_path:
+        T.write_table(run.parameters(), params_path)
+    return run.scored(threshold)
 
 
 def match_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.match_pattern_profile(LinkageRun(spark, data_dir).weighted)
 
 
-def cluster_matches(spark: SparkSession, data_dir: str, threshold: float = L.MATCH_THRESHOLD) -> DataFrame:
-    return LinkageRun(spark, data_dir).clusters(threshold)
+def cluster_matches(spark: SparkSession, data_dir: str, threshold: float = L.MATCH_THRESHOLD,
+                    output_path: str | None = None) -> DataFrame:
+    """Cluster labels per form; with ``output_path`` the distinct (auth_id, cluster_id) table is overwritten."""
+    clusters = LinkageRun(spark, data_dir).clusters(threshold)
+    if output_path:
+        clusters = clusters.checkpoint()
+        T.write_table(clusters.select("auth_id", "cluster_id").distinct(), output_path)
+    return clusters
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
