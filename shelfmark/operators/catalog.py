@@ -38,6 +38,13 @@ def biblio_columns(rec: Column) -> list[Column]:
     return cols
 
 
+def context_columns(rec: Column) -> list[tuple[str, Column]]:
+    """The report context (CONTEXT_COLUMNS) of a parsed record, as (name, column) pairs."""
+    read = dict(zip(["source_bibid", *[n for n, _, _ in BIBLIO_COLUMNS], "lastupdated"], biblio_columns(rec)))
+    cols = {"bib_id": F.col("bib_id"), "server_id": F.col("server_id"), **read}
+    return [(name, cols[name]) for name in CONTEXT_COLUMNS]
+
+
 def biblio_project(parsed: DataFrame) -> DataFrame:
     """The twelve catalogue columns of each well-formed bibliographic record.
 

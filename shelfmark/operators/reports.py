@@ -40,15 +40,18 @@ def _isbn_values(rec: Column) -> Column:
     )
 
 
-def isbn_extract(parsed_biblio: DataFrame) -> DataFrame:
-    """One row per ISBN candidate, with its order and origin; duplicates stay."""
+def isbn_extract(parsed_biblio: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    """One row per ISBN candidate, with its order and origin; duplicates stay.
+
+    ``carry`` adds per-record columns (read from ``rec`` in the same pass).
+    """
     rec = F.col("rec")
     exploded = parsed_biblio.where(rec.isNotNull()).select(
-        "bib_id", F.posexplode(_isbn_values(rec)).alias("i", "v"))
+        "bib_id", *carry, F.posexplode(_isbn_values(rec)).alias("i", "v"))
     cut = M.utrim(F.substring_index(F.col("v.value"), "(", 1))
     return exploded.select(
         "bib_id", (F.col("i") + 1).cast("int").alias("ord"), F.col("v.datafield").alias("datafield"),
-        F.translate(cut, "хХ", "XX").alias("candidate"))
+        F.translate(cut, "хХ", "XX").alias("candidate"), *[c for c in exploded.columns if c not in ("bib_id", "i", "v")])
 
 
 def _digit(c: Column, i: Column) -> Column:
@@ -75,8 +78,8 @@ def isbn10_to_13(c: Column) -> Column:
     return F.concat(body, ((F.lit(10) - s % 10) % 10).cast("string"))
 
 
-def isbn_validate(candidates: DataFrame) -> DataFrame:
-    """Canonical form, ISBN-13 and validity class of each candidate."""
+def isbn_validate(candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Canonical form, ISBN-13 and validity class of each candidate (plus the ``keep`` columns)."""
     cand = F.col("candidate")
     canonical = F.upper(F.regexp_replace(cand, "[^0-9Xx]", ""))
     out = candidates.withColumn("canonical", canonical)
@@ -90,7 +93,7 @@ def isbn_validate(candidates: DataFrame) -> DataFrame:
     out = out.withColumn("validity", validity)
     isbn13 = (F.when((F.col("validity") == "Valid") & (F.length(c) == 10), isbn10_to_13(c))
               .when(F.col("validity") == "Valid", c).otherwise(F.lit("")))
-    return out.select("bib_id", "ord", "candidate", "canonical", isbn13.alias("isbn13"), "validity")
+    return out.select("bib_id", "ord", "candidate", "canonical", isbn13.alias("isbn13"), "validity", *keep)
 
 
 RANGE_GROUP_SCHEMA = "Prefix string, Agency string, Rules struct<Rule: array<struct<Range: string, Length: string>>>"
@@ -120,29 +123,34 @@ MAX_PREFIX_DIGITS = 12
 MAX_BROADCAST_RANGES = 200_000
 
 
-def isbn_agency_join(validated: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Registration agency, range and hyphenated form of each valid ISBN.
+def _with_agency(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Adds ``masked``, ``agency`` and ``range_text`` to validated candidates keyed by (bib_id, ord).
 
-    Each ISBN is offered under every prefix length and equi-joined to the
-    broadcast range table on the prefix digits; the seven-digit window after
-    the prefix (right-padded with zeros) must fall in the range. The first
-    match by (group_seq, rule_pos) wins.
+    Each valid ISBN is offered under every prefix length and equi-joined to
+    the broadcast range table on the prefix digits; the seven-digit window
+    after the prefix (right-padded with zeros) must fall in the range. The
+    first match by (group_seq, rule_pos) wins. Other rows pass with one
+    unmatched offer. All offers of a candidate come from one input row, so the
+    map-side partial aggregate already reduces them to one row per candidate
+    before the single shuffle; carried columns ride along as ``any_value``.
     """
     n_ranges = ranges.count()
     if n_ranges > MAX_BROADCAST_RANGES:
         raise ValueError(f"range table has {n_ranges} rows; expected a registration-authority sized table")
-    valid = validated.where(F.col("validity") == "Valid").select("bib_id", "ord", "canonical", "isbn13")
-    offered = valid.select("bib_id", "ord", "canonical", "isbn13",
-                           F.explode(F.sequence(F.lit(1), F.lit(MAX_PREFIX_DIGITS))).alias("plen")).select(
-        "bib_id", "ord", "canonical", "isbn13", "plen",
-        F.substr(F.col("isbn13"), F.lit(1), F.col("plen")).alias("prefix_digits"))
-    r = ranges.select("prefix_digits", "prefix", "lo", "hi", "length", "range_text", "agency", "group_seq", "rule_pos")
+    valid = F.col("validity") == "Valid"
+    offered = rows.select("*", F.explode_outer(F.when(valid, F.sequence(F.lit(1), F.lit(MAX_PREFIX_DIGITS))))
+                          .alias("plen"))
+    offered = offered.withColumn("prefix_digits", F.substr(F.col("isbn13"), F.lit(1), F.col("plen")))
+    r = ranges.select("prefix_digits", F.col("prefix").alias("_prefix"), "lo", "hi", F.col("length").alias("_len"),
+                      F.col("range_text").alias("_range"), F.col("agency").alias("_agency"), "group_seq", "rule_pos")
     window = F.rpad(F.substr(F.col("isbn13"), F.col("plen") + 1, F.lit(7)), 7, "0").cast("int")
     offered = offered.join(F.broadcast(r), "prefix_digits", "left")
-    match = F.when(window.between(F.col("lo"), F.col("hi")),
-                   F.struct("group_seq", "rule_pos", "prefix", "plen", "length", "range_text", "agency"))
-    # One shuffle: min() skips the non-matching (NULL) offers of each ISBN.
-    joined = offered.groupBy("bib_id", "ord", "canonical", "isbn13").agg(F.min(match).alias("m"))
+    match = F.when(window.between(F.col("lo"), F.col("hi")), F.struct(
+        "group_seq", "rule_pos", F.col("_prefix").alias("prefix"), "plen", F.col("_len").alias("length"),
+        F.col("_range").alias("range_text"), F.col("_agency").alias("agency")))
+    others = [c for c in rows.columns if c not in ("bib_id", "ord")]
+    # min() skips the non-matching (NULL) offers of each ISBN.
+    joined = offered.groupBy("bib_id", "ord").agg(F.min(match).alias("m"), *[F.any_value(c).alias(c) for c in others])
     m = F.col("m")
     c13 = F.col("isbn13")
     reg = F.substr(c13, m["plen"] + 1, m["length"])
@@ -151,26 +159,40 @@ def isbn_agency_join(validated: DataFrame, ranges: DataFrame) -> DataFrame:
     head = F.when(is10, F.regexp_replace(m["prefix"], "^978-", "")).otherwise(m["prefix"])
     check = F.when(is10, F.substring("canonical", 10, 1)).otherwise(F.substring(c13, 13, 1))
     masked = F.when(m.isNull(), F.col("canonical")).otherwise(F.concat_ws("-", head, reg, pub, check))
-    return joined.select(
-        "bib_id", "ord", "isbn13", masked.alias("masked"),
-        F.coalesce(m["agency"], F.lit("Unknown Agency")).alias("agency"),
-        F.coalesce(m["range_text"], F.lit("Unknown Range")).alias("range_text"))
-
-
-def isbn_report(parsed_biblio: DataFrame, ranges: DataFrame, context: DataFrame) -> DataFrame:
-    """The ISBN report: candidate, origin, masked and canonical forms, context, validity and agency."""
-    extracted = isbn_extract(parsed_biblio)
-    validated = isbn_validate(extracted)
-    agencies = isbn_agency_join(validated, ranges)
-    rows = (extracted.join(validated.drop("candidate"), ["bib_id", "ord"])
-            .join(agencies.drop("isbn13"), ["bib_id", "ord"], "left"))
-    return rows.join(context, "bib_id").select(
+    return joined.select("bib_id", "ord", *others, masked.alias("masked"),
+                         m["agency"].alias("agency"), m["range_text"].alias("range_text"))
+
+
+def isbn_agency_join(validated: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Registration agency, range and hyphenated form of each valid ISBN."""
+    valid = validated.where(F.col("validity") == "Valid").select("bib_id", "ord", "canonical", "isbn13", "validity")
+    return _with_agency(valid, ranges).select(
+        "bib_id", "ord", "isbn13", "masked",
+        F.coalesce("agency", F.lit("Unknown Agency")).alias("agency"),
+        F.coalesce("range_text", F.lit("Unknown Range")).alias("range_text"))
+
+
+def isbn_report(parsed_biblio: DataFrame, ranges: DataFrame, context: Sequence[tuple[str, Column]]) -> DataFrame:
+    """The ISBN report: candidate, origin, masked and canonical forms, context, validity and agency.
+
+    One pass: the record is parsed once, its context columns are read in the
+    same projection that explodes the candidates, and the agency look-up is
+    the only shuffle.
+    """
+    names = [n for n, _ in context]
+    carry = [c.alias(n) for n, c in context if n != "bib_id"]
+    candidates = isbn_extract(parsed_biblio, carry)
+    validated = isbn_validate(candidates, keep=["datafield", *[n for n in names if n != "bib_id"]])
+    rows = _with_agency(validated, ranges)
+    return rows.select(
         F.col("candidate").alias("Original ISBN"), F.col("datafield").alias("Datafield"),
         F.coalesce("masked", "canonical").alias("Masked ISBN"), F.col("isbn13").alias("Canonical ISBN"),
-        *[c for c in context.columns],
+        *names,
         F.col("validity").alias("Validity"),
-        F.when(F.col("validity") == "Valid", F.col("agency")).otherwise(F.lit("Unknown")).alias("Agency"),
-        F.when(F.col("validity") == "Valid", F.col("range_text")).otherwise(F.lit("Unknown")).alias("Range"))
+        F.when(F.col("validity") == "Valid", F.coalesce("agency", F.lit("Unknown Agency")))
+        .otherwise(F.lit("Unknown")).alias("Agency"),
+        F.when(F.col("validity") == "Valid", F.coalesce("range_text", F.lit("Unknown Range")))
+        .otherwise(F.lit("Unknown")).alias("Range"))
 
 
 def isbn_cross_server_holdings(parsed_biblio: DataFrame) -> DataFrame:

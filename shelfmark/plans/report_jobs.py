@@ -6,6 +6,7 @@ Reports export as UTF-8 CSV with a header when an output path is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.operators import catalog as C
 from shelfmark.operators import reports as R
@@ -37,7 +38,7 @@ def isbn_agency_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isbn_report(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     parsed = parsed_biblio(spark, data_dir)
-    report = R.isbn_report(parsed, isbn_ranges(spark, data_dir), _context(parsed))
+    report = R.isbn_report(parsed, isbn_ranges(spark, data_dir), C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)
     return report
