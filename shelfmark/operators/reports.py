@@ -291,34 +291,47 @@ def _first_similar_udf(threshold: float):
     return udf
 
 
-REPORT_COLUMNS = ["Author", "Field", "FieldContents", "Relation", "Matched7", "MatchedField"]
 
 
-def author_statement_check(parsed_biblio: DataFrame, context: DataFrame,
+def author_statement_check(parsed_biblio: DataFrame, context: Sequence[tuple[str, Column]],
                            threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Each statement name with the first same-record heading whose token-sorted Jaro-Winkler passes.
 
-    Mentions and headings come from the same record, so the record's heading
-    list rides on each mention row; no join of mentions to headings is needed.
+    Mentions, headings and the context columns all come from the same record,
+    so the record's heading list and context ride on each mention row: no
+    join, and the record is parsed once.
     """
     rec = F.col("rec")
     with_heads = parsed_biblio.where(rec.isNotNull()).withColumn("_heads", heading_list(rec))
-    mentions = _mentions_with(with_heads)
+    mentions = _mentions_with(with_heads, context)
     idx = _first_similar_udf(threshold)(F.col("name"), F.transform(F.col("_heads"), lambda h: h["heading"]))
     m = mentions.withColumn("_i", idx)
     hit = F.when(F.col("_i") >= 0, F.element_at(F.col("_heads"), F.col("_i") + 1))
-    return _with_context(m.select(
+    return _report(m, hit, context)
+
+
+def _report(mentions: DataFrame, hit: Column, context: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Report columns, then bib_id and the context columns carried on each mention."""
+    return mentions.select(
         F.col("name").alias("Author"), F.col("field").alias("Field"), F.col("field_contents").alias("FieldContents"),
         F.col("role").alias("Relation"), F.coalesce(hit["heading"], F.lit("")).alias("Matched7"),
-        F.coalesce(hit["tag"], F.lit("")).alias("MatchedField"), "bib_id"), context)
+        F.coalesce(hit["tag"], F.lit("")).alias("MatchedField"), "bib_id",
+        *[F.col(f"_ctx_{n}").alias(n) for n, _ in context if n != "bib_id"])
+
 
+def _mentions_with(parsed_with_heads: DataFrame, context: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+    """statement_authors rows that keep the record's heading list and context.
 
-def _mentions_with(parsed_with_heads: DataFrame) -> DataFrame:
-    """statement_authors rows that keep the record's heading list."""
-    base = parsed_with_heads.select("bib_id", "rec", "_heads")
+    The context has ``author`` beside the report's ``Author``, and Spark
+    resolves names case-insensitively, so context columns travel under
+    private names until the final projection.
+    """
+    ctx = [c.alias(f"_ctx_{n}") for n, c in context if n != "bib_id"]
+    ctx_names = [f"_ctx_{n}" for n, _ in context if n != "bib_id"]
+    base = parsed_with_heads.select("bib_id", "rec", "_heads", *ctx)
     rec = F.col("rec")
-    subjects = base.select("bib_id", "_heads", F.posexplode(_statement_subjects(rec)).alias("i", "s")).select(
-        "bib_id", "_heads", (F.col("i") + 1).cast("int").alias("sub_ord"), F.col("s.field").alias("field"),
+    subjects = base.select("bib_id", "_heads", *ctx_names, F.posexplode(_statement_subjects(rec)).alias("i", "s")).select(
+        "bib_id", "_heads", *ctx_names, (F.col("i") + 1).cast("int").alias("sub_ord"), F.col("s.field").alias("field"),
         F.col("s.text").alias("field_contents"))
     return _parse_statements(subjects)
 
@@ -339,19 +352,6 @@ def _parse_statements(subjects: DataFrame) -> DataFrame:
     return out.select(*keep, (F.col("j") + 1).cast("int").alias("name_ord"), "role", name.alias("name"))
 
 
-def _with_context(rows: DataFrame, context: DataFrame) -> DataFrame:
-    """Report columns, then the context columns.
-
-    The context has ``author`` beside the report's ``Author``; Spark resolves
-    names case-insensitively, so context columns are joined under private
-    names and given their own names only in the final projection.
-    """
-    ctx_cols = [c for c in context.columns if c != "bib_id"]
-    ctx = context.select("bib_id", *[F.col(c).alias(f"_ctx_{c}") for c in ctx_cols])
-    return rows.join(ctx, "bib_id", "left").select(
-        *REPORT_COLUMNS, "bib_id", *[F.col(f"_ctx_{c}").alias(c) for c in ctx_cols])
-
-
 INITIALS_70X = ["a", "b", "d", "g", "c", "f"]
 INITIALS_71X = ["a", "b", "c", "d", "e", "f", "g", "h"]
 
@@ -377,14 +377,11 @@ def _initials_agree(a: Column, b: Column) -> Column:
                                          == F.substr(F.element_at(b, i), F.lit(1), F.lit(1))))
 
 
-def author_match_initials(parsed_biblio: DataFrame, context: DataFrame) -> DataFrame:
+def author_match_initials(parsed_biblio: DataFrame, context: Sequence[tuple[str, Column]]) -> DataFrame:
     """Each statement name with the first heading whose words agree by first letter, position by position."""
     rec = F.col("rec")
     with_heads = parsed_biblio.where(rec.isNotNull()).withColumn("_heads", _first_mode_headings(rec))
-    mentions = _mentions_with(with_heads)
+    mentions = _mentions_with(with_heads, context)
     toks = _tokens(F.col("name"))
     hit = F.try_element_at(F.filter(F.col("_heads"), lambda h: _initials_agree(toks, _tokens(h["heading"]))), F.lit(1))
-    return _with_context(mentions.select(
-        F.col("name").alias("Author"), F.col("field").alias("Field"), F.col("field_contents").alias("FieldContents"),
-        F.col("role").alias("Relation"), F.coalesce(hit["heading"], F.lit("")).alias("Matched7"),
-        F.coalesce(hit["tag"], F.lit("")).alias("MatchedField"), "bib_id"), context)
+    return _report(mentions, hit, context)

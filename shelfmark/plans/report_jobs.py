@@ -15,10 +15,6 @@ from shelfmark.sources import tables as T
 from shelfmark.sources.export import report_export
 
 
-def _context(parsed: DataFrame) -> DataFrame:
-    return C.biblio_project(parsed).select(*C.CONTEXT_COLUMNS)
-
-
 def isbn_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.isbn_extract(parsed_biblio(spark, data_dir))
 
@@ -58,7 +54,7 @@ def access_points(spark: SparkSession, data_dir: str, corporate: bool = False) -
 
 def author_statement_check(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     parsed = parsed_biblio(spark, data_dir)
-    report = R.author_statement_check(parsed, _context(parsed))
+    report = R.author_statement_check(parsed, C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)
     return report
@@ -66,7 +62,7 @@ def author_statement_check(spark: SparkSession, data_dir: str, csv_path: str | N
 
 def author_match_initials(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     parsed = parsed_biblio(spark, data_dir)
-    report = R.author_match_initials(parsed, _context(parsed))
+    report = R.author_match_initials(parsed, C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)
     return report
