@@ -8,6 +8,8 @@ count is checked to be small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,16 +72,19 @@ def _viaf_ids(uris: Column) -> Column:
     return F.transform(hits, lambda u: F.substring_index(F.regexp_replace(u, "/+$", ""), "/", -1))
 
 
-def isni_extract(responses: DataFrame) -> DataFrame:
-    """One row per SRU record: ISNI, superseded ids, preferred name parts, Wikidata id, VIAF ids, hints."""
+def isni_extract(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per SRU record: ISNI, superseded ids, preferred name parts, Wikidata id, VIAF ids, hints.
+
+    ``carry`` names response columns (such as fetched_at) kept on each record row.
+    """
     from shelfmark.sources.marcxml import parse_once
-    parsed = parse_once(responses.select("request_id", "body"),
+    parsed = parse_once(responses.select("request_id", *carry, "body"),
                         F.from_xml("body", SRU_SCHEMA, M.XML_OPTIONS), "_p")
     ok = parsed.where(F.col("_p._corrupt_record").isNull())
     chunks = F.regexp_extract_all(F.col("body"), F.lit(SRU_RECORD), 0)
     zipped = F.arrays_zip(F.coalesce(F.col("_p.records.record"), F.array()).alias("r"), chunks.alias("c"))
-    recs = ok.select("request_id", F.posexplode(zipped).alias("i", "z")).select(
-        "request_id", (F.col("i") + 1).cast("int").alias("rec_pos"),
+    recs = ok.select("request_id", *carry, F.posexplode(zipped).alias("i", "z")).select(
+        "request_id", *carry, (F.col("i") + 1).cast("int").alias("rec_pos"),
         F.col("z.r.recordData.responseRecord.ISNIAssigned").alias("a"), F.col("z.c").alias("chunk"))
     names = F.coalesce(F.col("a.ISNIMetadata.identity.personOrFiction.personalName"), F.array())
     indexed = F.transform(names, lambda n, i: F.struct(i.alias("i"), n.alias("n")))
@@ -108,7 +113,7 @@ def isni_extract(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit("")).alias("lang"),
         F.when(F.coalesce(ch["surname"], F.lit("")).rlike("[\\x{0400}-\\x{04FF}]"), F.lit("ca")).otherwise(F.lit("ba"))
         .alias("script"),
-        lcnaco.alias("lcnaco_id"))
+        lcnaco.alias("lcnaco_id"), *carry)
 
 
 def isni_marc(extracted: DataFrame) -> Column:
@@ -135,10 +140,12 @@ def isni_to_marc(extracted: DataFrame) -> DataFrame:
 ISNI_COLUMNS = ["isni", "merged_isni", "name", "wikidata", "viaf", "marcxml"]
 
 
-def isni_upsert(stored: DataFrame, extracted: DataFrame, responses: DataFrame) -> DataFrame:
-    """Stored ISNI rows, replaced by extracted rows with the same ISNI (latest response wins)."""
-    ex = extracted.join(responses.select("request_id", "fetched_at"), "request_id").withColumn(
-        "marcxml", isni_marc(extracted))
+def isni_upsert(stored: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Stored ISNI rows, replaced by extracted rows with the same ISNI (latest response wins).
+
+    ``extracted`` is ``isni_extract`` output carrying ``fetched_at``.
+    """
+    ex = extracted.withColumn("marcxml", isni_marc(extracted))
     best = ex.groupBy("isni").agg(F.max_by(F.struct(*ISNI_COLUMNS), F.struct("fetched_at", "request_id")).alias("x"))
     fresh = best.select("x.*")
     keep = stored.select(*ISNI_COLUMNS).join(fresh.select("isni"), "isni", "left_anti")

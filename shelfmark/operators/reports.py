@@ -198,9 +198,8 @@ def isbn_report(parsed_biblio: DataFrame, ranges: DataFrame, context: Sequence[t
 def isbn_cross_server_holdings(parsed_biblio: DataFrame) -> DataFrame:
     """Per valid ISBN-13 among live records: records, libraries, mentions and the least bib_id."""
     live = parsed_biblio.where(~F.col("deleted"))
-    v = isbn_validate(isbn_extract(live)).where(F.col("validity") == "Valid")
-    with_server = v.join(live.select("bib_id", "server_id"), "bib_id")
-    return with_server.groupBy("isbn13").agg(
+    v = isbn_validate(isbn_extract(live, [F.col("server_id")]), keep=["server_id"]).where(F.col("validity") == "Valid")
+    return v.groupBy("isbn13").agg(
         F.countDistinct("bib_id").alias("n_records"), F.countDistinct("server_id").alias("n_servers"),
         F.count(F.lit(1)).alias("n_mentions"), F.min("bib_id").alias("first_bib_id"))
 

@@ -59,8 +59,8 @@ def isni_enrichment(spark: SparkSession, data_dir: str, manifest_path: str | Non
     if manifest_path:
         T.write_table(E.lookup_batches(pending), manifest_path)
     responses = T.read_table(spark, data_dir, T.ISNI_RESPONSES)
-    extracted = E.isni_extract(responses).join(pending.select("isni"), "isni", "left_semi")
-    result = E.isni_upsert(T.read_table(spark, data_dir, T.ISNI), extracted, responses)
+    extracted = E.isni_extract(responses, carry=("fetched_at",)).join(pending.select("isni"), "isni", "left_semi")
+    result = E.isni_upsert(T.read_table(spark, data_dir, T.ISNI), extracted)
     if output_path:
         T.write_table(result, output_path)
     return result
