@@ -30,7 +30,7 @@ from pyspark.sql import Window
 
 from shelfmark.functions.ids import dense_index
 from shelfmark.functions.phonetic import block_key
-from shelfmark.functions.similarity import jaro_winkler_similarity
+from shelfmark.functions.similarity import name_similarity
 from shelfmark.session import ensure_checkpoint_dir
 
 FEATURE_COLUMNS = ["id", "auth_id", "server_id", "source_authid", "field", "lang", "entryname", "given",
@@ -192,17 +192,17 @@ def with_levels(pairs: DataFrame, unit: str = "bytes") -> DataFrame:
     Jaro-Winkler is only evaluated for pairs that reach the similarity levels:
     Spark runs a Python UDF on every row even under ``when``, so the inputs of
     pairs that do not need a score are masked to NULL, which the UDF passes
-    straight through. The given names are scored only when the surnames reach
-    the lower threshold, since both must.
+    straight through. One UDF scores both names; the given names only where
+    the surnames reach the lower threshold, since both must.
     """
     e_l, e_r, g_l, g_r = (F.col(c) for c in ("entryname_l", "entryname_r", "given_l", "given_r"))
     needs_jw = (F.col("full_name_l").isNotNull() & F.col("full_name_r").isNotNull()
                 & (F.col("full_name_l") != F.col("full_name_r"))
                 & ~((e_l == g_r) & (g_l == e_r)).eqNullSafe(True)
                 & e_l.isNotNull() & e_r.isNotNull() & g_l.isNotNull() & g_r.isNotNull())
-    jw = pairs.withColumn("_jw_e", jaro_winkler_similarity(F.when(needs_jw, e_l), F.when(needs_jw, e_r), unit))
-    surname_close = F.col("_jw_e") >= NAME_JW_LOW
-    jw = jw.withColumn("_jw_g", jaro_winkler_similarity(F.when(surname_close, g_l), F.when(surname_close, g_r), unit))
+    sim = name_similarity(F.when(needs_jw, e_l), F.when(needs_jw, e_r), g_l, g_r, NAME_JW_LOW, unit)
+    jw = pairs.withColumn("_jw", sim).withColumn("_jw_e", F.col("_jw.surname")) \
+        .withColumn("_jw_g", F.col("_jw.given")).drop("_jw")
     name = (F.when(F.col("full_name_l").isNull() | F.col("full_name_r").isNull(), F.lit(-1))
             .when(F.col("full_name_l") == F.col("full_name_r"), F.lit(4))
             .when(((e_l == g_r) & (g_l == e_r)).eqNullSafe(True), F.lit(3))
