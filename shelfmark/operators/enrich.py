@@ -146,7 +146,9 @@ def isni_upsert(stored: DataFrame, extracted: DataFrame) -> DataFrame:
     ``extracted`` is ``isni_extract`` output carrying ``fetched_at``.
     """
     ex = extracted.withColumn("marcxml", isni_marc(extracted))
-    best = ex.groupBy("isni").agg(F.max_by(F.struct(*ISNI_COLUMNS), F.struct("fetched_at", "request_id")).alias("x"))
+    # Latest response wins, ties to the higher request id; a record repeated in one response ties to its last copy.
+    best = ex.groupBy("isni").agg(F.max_by(F.struct(*ISNI_COLUMNS), F.struct("fetched_at", "request_id", "rec_pos"))
+                                  .alias("x"))
     fresh = best.select("x.*")
     keep = stored.select(*ISNI_COLUMNS).join(fresh.select("isni"), "isni", "left_anti")
     return keep.unionByName(fresh)
