@@ -40,15 +40,31 @@ def isni_pending(names: DataFrame, isni_records: DataFrame) -> DataFrame:
     return cand.join(known, "isni", "left_anti")
 
 
-def lookup_batches(pending: DataFrame, size: int = 10) -> DataFrame:
-    """Pending ids in batches of ``size`` (sorted), each with its SRU search clause."""
+# Search clauses of the two look-up services: the ISNI registry's SRU search (one
+# term per id, joined with ' or ') and a Wikidata SPARQL query over P213 values.
+SRU_TERM = ('pica.isn = "', '"')
+SPARQL_QUERY = ('SELECT ?isni ?person WHERE { VALUES ?isni { ', ' } ?person wdt:P213 ?isni. }')
+
+
+def lookup_batches(pending: DataFrame, size: int = 10, service: str = "sru") -> DataFrame:
+    """Pending ids in batches of ``size`` (sorted), each with its search clause.
+
+    ``service`` is 'sru' (ISNI registry) or 'sparql' (Wikidata by ISNI). Ids
+    are numbered densely in sorted order, so batch membership is the same on
+    every run and each batch groups at most ``size`` ids.
+    """
     idx = dense_index(pending.select("isni"), ["isni"], "_i")
     batches = idx.groupBy((F.col("_i") / size).cast("long").alias("batch_id")).agg(
         F.array_sort(F.collect_list("isni")).alias("ids"))
-    return batches.select(
-        "batch_id", "ids", F.size("ids").cast("int").alias("n"),
-        F.array_join(F.transform("ids", lambda i: F.concat(F.lit('pica.isn = "'), i, F.lit('"'))), " or ")
-        .alias("clause"))
+    if service == "sru":
+        clause = F.array_join(F.transform("ids", lambda i: F.concat(F.lit(SRU_TERM[0]), i, F.lit(SRU_TERM[1]))),
+                              " or ")
+    elif service == "sparql":
+        values = F.array_join(F.transform("ids", lambda i: F.concat(F.lit('"'), i, F.lit('"'))), " ")
+        clause = F.concat(F.lit(SPARQL_QUERY[0]), values, F.lit(SPARQL_QUERY[1]))
+    else:
+        raise ValueError(f"unknown service {service!r}")
+    return batches.select("batch_id", "ids", F.size("ids").cast("int").alias("n"), clause.alias("clause"))
 
 
 SRU_SCHEMA = (

@@ -79,6 +79,12 @@ def wikidata_isni_linking(spark: SparkSession, data_dir: str, output_path: str |
     return linked
 
 
+def wikidata_lookup_batches(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Manifest for the Wikidata service: ISNIs the triple dump could not link, in SPARQL batches."""
+    missing = wikidata_isni_linking(spark, data_dir).where(F.col("status") == "missing").select("isni")
+    return E.lookup_batches(missing, size, "sparql")
+
+
 def wikidata_pending(spark: SparkSession, data_dir: str, profiles_path: str | None = None) -> DataFrame:
     stored = spark.read.parquet(profiles_path) if profiles_path else None
     return E.wikidata_pending(wikidata_isni_linking(spark, data_dir), stored)
