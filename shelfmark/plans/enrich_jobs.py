@@ -79,10 +79,21 @@ def wikidata_isni_linking(spark: SparkSession, data_dir: str, output_path: str |
     return linked
 
 
-def wikidata_lookup_batches(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Manifest for the Wikidata service: ISNIs the triple dump could not link, in SPARQL batches."""
-    missing = wikidata_isni_linking(spark, data_dir).where(F.col("status") == "missing").select("isni")
-    return E.lookup_batches(missing, size, "sparql")
+def wikidata_lookup_batches(spark: SparkSession, data_dir: str, size: int = 10, merged_size: int = 20) -> DataFrame:
+    """Manifest for the Wikidata service: ISNIs the triple dump could not link, in SPARQL batches.
+
+    kind 'isni' batches (of ``size``) ask for the unlinked ISNIs themselves;
+    kind 'merged' batches (of ``merged_size``) ask for their superseded ISNIs,
+    whose hits are written back to the row that lists them.
+    """
+    linked = wikidata_isni_linking(spark, data_dir)
+    missing = linked.where(F.col("status") == "missing").select("isni")
+    superseded = (T.read_table(spark, data_dir, T.ISNI).join(missing, "isni", "left_semi")
+                  .select(F.explode("merged_isni").alias("m")).select(F.trim("m").alias("isni"))
+                  .where(F.col("isni") != "").distinct())
+    direct = E.lookup_batches(missing, size, "sparql").withColumn("kind", F.lit("isni"))
+    merged = E.lookup_batches(superseded, merged_size, "sparql").withColumn("kind", F.lit("merged"))
+    return direct.unionByName(merged).select("kind", "batch_id", "ids", "n", "clause")
 
 
 def wikidata_pending(spark: SparkSession, data_dir: str, profiles_path: str | None = None) -> DataFrame:

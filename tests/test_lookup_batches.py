@@ -30,5 +30,10 @@ def test_batches_cover_ids_once(spark, service):
 def test_wikidata_manifest_holds_the_unlinked(spark, small_dir):
     linked = enrich_jobs.wikidata_isni_linking(spark, small_dir)
     missing = sorted(r.isni for r in linked.where("status = 'missing'").collect())
-    got = sorted(i for b in enrich_jobs.wikidata_lookup_batches(spark, small_dir).collect() for i in b.ids)
-    assert got == missing
+    batches = enrich_jobs.wikidata_lookup_batches(spark, small_dir).collect()
+    assert sorted(i for b in batches if b.kind == "isni" for i in b.ids) == missing
+    stored = spark.read.parquet(f"{small_dir}/isni_records.parquet").collect()
+    superseded = sorted({m.strip() for r in stored if r.isni in set(missing) for m in (r.merged_isni or [])
+                         if m and m.strip()})
+    assert sorted(i for b in batches if b.kind == "merged" for i in b.ids) == superseded
+    assert all(b.n <= (10 if b.kind == "isni" else 20) for b in batches)
