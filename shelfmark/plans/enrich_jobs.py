@@ -135,10 +135,12 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = E.wikidata_isni_linking(isni, T.read_table(spark, data_dir, T.TRIPLES)).where(
         F.col("wikidata").isNotNull() & (F.col("wikidata") != "")).select("isni").distinct() \
         .withColumn("_wd", F.lit(True))
+    # An authority's forms share the record's ISNI, so one row per authority carries it.
     per_auth = names.groupBy("server_id", "auth_id").agg(F.max(F.when(F.col("isni") != "", F.col("isni"))).alias("isni"))
     flags = per_auth.join(known, "isni", "left").join(linked, "isni", "left")
+    # Rows are distinct authorities here, so plain counts replace distinct counts (no row expansion).
     return flags.groupBy("server_id").agg(
-        F.countDistinct("auth_id").alias("n_auth"),
-        F.countDistinct(F.when(F.col("isni").isNotNull(), F.col("auth_id"))).alias("n_isni"),
-        F.countDistinct(F.when(F.col("_stored"), F.col("auth_id"))).alias("n_stored"),
-        F.countDistinct(F.when(F.col("_wd"), F.col("auth_id"))).alias("n_wikidata"))
+        F.count(F.lit(1)).alias("n_auth"),
+        F.count(F.col("isni")).alias("n_isni"),
+        F.count(F.col("_stored")).alias("n_stored"),
+        F.count(F.col("_wd")).alias("n_wikidata"))
