@@ -47,7 +47,7 @@ def normalized_forms(spark: SparkSession, data_dir: str, fold: bool = False,
 
 
 def normalize_authorities(spark: SparkSession, data_dir: str, output_path: str | None = None,
-                          stored_path: str | None = None) -> DataFrame:
+                          stored_path: str | None = None, include_deleted: bool = True) -> DataFrame:
     """Normalise every personal authority and replace the stored forms of each processed authority.
 
     With ``stored_path`` the existing name-form table is read and every
@@ -55,6 +55,8 @@ def normalize_authorities(spark: SparkSession, data_dir: str, output_path: str |
     written to ``output_path`` when given.
     """
     auth = T.read_table(spark, data_dir, T.AUTH)
+    if not include_deleted:
+        auth = auth.where(~F.col("deleted"))
     fresh = normalized_forms(spark, data_dir, auth=auth)
     if stored_path:
         stored = spark.read.parquet(stored_path)

@@ -28,12 +28,17 @@ FROM catalog_auth GROUP BY server_id
 """
 
 
-def parsed_biblio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO))
+def _live_only(df: DataFrame, include_deleted: bool) -> DataFrame:
+    """Soft-deleted records stay in by default; the filter is pushed to the scan when asked for."""
+    return df if include_deleted else df.where(~F.col("deleted"))
 
 
-def parsed_auth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.with_parsed(T.read_table(spark, data_dir, T.AUTH))
+def parsed_biblio(spark: SparkSession, data_dir: str, include_deleted: bool = True) -> DataFrame:
+    return X.with_parsed(_live_only(T.read_table(spark, data_dir, T.BIBLIO), include_deleted))
+
+
+def parsed_auth(spark: SparkSession, data_dir: str, include_deleted: bool = True) -> DataFrame:
+    return X.with_parsed(_live_only(T.read_table(spark, data_dir, T.AUTH), include_deleted))
 
 
 def marc_shred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +68,10 @@ def heading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.heading_audit(parsed_biblio(spark, data_dir))
 
 
-def author_heading_report(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+def author_heading_report(spark: SparkSession, data_dir: str, csv_path: str | None = None,
+                          include_deleted: bool = True) -> DataFrame:
     """Heading report per bibliographic record; also written as CSV when ``csv_path`` is given."""
-    report = C.heading_report(parsed_biblio(spark, data_dir))
+    report = C.heading_report(parsed_biblio(spark, data_dir, include_deleted))
     if csv_path:
         report_export(report, csv_path)
     return report

@@ -32,8 +32,9 @@ def isbn_agency_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.isbn_agency_join(validated, isbn_ranges(spark, data_dir))
 
 
-def isbn_report(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    parsed = parsed_biblio(spark, data_dir)
+def isbn_report(spark: SparkSession, data_dir: str, csv_path: str | None = None,
+                include_deleted: bool = True) -> DataFrame:
+    parsed = parsed_biblio(spark, data_dir, include_deleted)
     report = R.isbn_report(parsed, isbn_ranges(spark, data_dir), C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)
@@ -52,16 +53,18 @@ def access_points(spark: SparkSession, data_dir: str, corporate: bool = False) -
     return R.access_points(parsed_biblio(spark, data_dir), corporate)
 
 
-def author_statement_check(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    parsed = parsed_biblio(spark, data_dir)
+def author_statement_check(spark: SparkSession, data_dir: str, csv_path: str | None = None,
+                           include_deleted: bool = True) -> DataFrame:
+    parsed = parsed_biblio(spark, data_dir, include_deleted)
     report = R.author_statement_check(parsed, C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)
     return report
 
 
-def author_match_initials(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    parsed = parsed_biblio(spark, data_dir)
+def author_match_initials(spark: SparkSession, data_dir: str, csv_path: str | None = None,
+                          include_deleted: bool = True) -> DataFrame:
+    parsed = parsed_biblio(spark, data_dir, include_deleted)
     report = R.author_match_initials(parsed, C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)

@@ -38,3 +38,12 @@ def test_holdings_equal_grouped_candidates(spark, data_root, folder):
     want = valid.join(live, "bib_id").groupBy("isbn13").agg(
         F.countDistinct("bib_id"), F.countDistinct("server_id"), F.count(F.lit(1)), F.min("bib_id"))
     assert rows_of(report_jobs.isbn_cross_server_holdings(spark, path)) == rows_of(want)
+
+
+def test_include_deleted_option(spark, small_dir):
+    all_rows = report_jobs.isbn_report(spark, small_dir)
+    live_rows = report_jobs.isbn_report(spark, small_dir, include_deleted=False)
+    live_ids = {r.bib_id for r in spark.read.parquet(f"{small_dir}/catalog_biblio.parquet")
+                .where("NOT deleted").select("bib_id").collect()}
+    assert rows_of(live_rows) == rows_of(all_rows.where(F.col("bib_id").isin(*live_ids)))
+    assert live_rows.count() < all_rows.count()
