@@ -199,9 +199,12 @@ def isbn_cross_server_holdings(parsed_biblio: DataFrame) -> DataFrame:
     """Per valid ISBN-13 among live records: records, libraries, mentions and the least bib_id."""
     live = parsed_biblio.where(~F.col("deleted"))
     v = isbn_validate(isbn_extract(live, [F.col("server_id")]), keep=["server_id"]).where(F.col("validity") == "Valid")
-    return v.groupBy("isbn13").agg(
-        F.countDistinct("bib_id").alias("n_records"), F.countDistinct("server_id").alias("n_servers"),
-        F.count(F.lit(1)).alias("n_mentions"), F.min("bib_id").alias("first_bib_id"))
+    # A record sits on one server, so after one row per (ISBN, record) the record count is a plain
+    # count and only the server count stays distinct: no row expansion for two distinct counts.
+    per_record = v.groupBy("isbn13", "bib_id", "server_id").agg(F.count(F.lit(1)).alias("_m"))
+    return per_record.groupBy("isbn13").agg(
+        F.count(F.lit(1)).alias("n_records"), F.countDistinct("server_id").alias("n_servers"),
+        F.sum("_m").alias("n_mentions"), F.min("bib_id").alias("first_bib_id"))
 
 
 # ---------------------------------------------------------------- authors
