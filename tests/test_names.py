@@ -52,3 +52,25 @@ def test_dates_and_isni(spark):
         assert got[i].dates == want, cases[i - 1]
     for j, (_, want) in enumerate(isnis, start=len(cases) + 1):
         assert got[j].isni == want, isnis[j - len(cases) - 1]
+
+
+NORMALIZED = ("id long, auth_id long, server_id int, isni string, field int, lang string, entryname string, "
+              "initials string, given_name string, dates string, roman string, full_name string")
+
+
+def test_replace_forms_of_reprocessed_authorities(spark):
+    def form(auth_id, pos, name):
+        return (auth_id * N.FORM_ID_BASE + pos, auth_id, 7, "", 200, "ukr", name, "", "", "", "", name)
+
+    stored = spark.createDataFrame([form(1, 1, "old a"), form(1, 2, "old b"), form(2, 1, "keep"), form(3, 1, "gone")],
+                                   NORMALIZED)
+    fresh = spark.createDataFrame([form(1, 3, "new a")], NORMALIZED)
+    processed = spark.createDataFrame([(1,), (3,), (3,)], "auth_id long")
+    got = sorted((r.auth_id, r.full_name) for r in N.replace_name_forms(stored, fresh, processed).collect())
+    assert got == [(1, "new a"), (2, "keep")]
+
+
+def test_replaced_table_ids_are_unique(spark, small_dir):
+    from shelfmark.plans import authority_jobs
+    out = authority_jobs.replace_name_forms(spark, small_dir)
+    assert out.count() == out.select("id").distinct().count()
