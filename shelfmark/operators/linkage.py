@@ -247,15 +247,19 @@ def estimate_prior(features: DataFrame, recall: float = DEFAULT_RECALL) -> DataF
 
     |A ∪ B| = |A| + |B| - |A ∩ B| with A = same (entryname, lang), B = same isni.
     """
-    def pair_count(keys: Sequence[str]) -> int:
+    def pairs_by(tag: str, keys: Sequence[str]) -> DataFrame:
         grouped = features.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys))).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"))
-        row = grouped.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2).cast("long").alias("p")).collect()[0]
-        return row["p"] or 0
-
-    # Each count is a distributed aggregation; only the four totals reach the driver.
-    n_forms = features.count()
-    rule_pairs = pair_count(["entryname", "lang"]) + pair_count(["isni"]) - pair_count(["entryname", "lang", "isni"])
+        return grouped.select(F.lit(tag).alias("term"), (F.col("_n") * (F.col("_n") - 1) / 2).cast("long").alias("v"))
+
+    # One job: the three group-size aggregations and the form count, each map-side
+    # combined, meet as at most four rows; only those totals reach the driver.
+    terms = (pairs_by("a", ["entryname", "lang"]).unionByName(pairs_by("b", ["isni"]))
+             .unionByName(pairs_by("ab", ["entryname", "lang", "isni"]))
+             .unionByName(features.select(F.lit("n").alias("term"), F.lit(1).cast("long").alias("v"))))
+    totals = {r["term"]: r["v"] for r in terms.groupBy("term").agg(F.sum("v").alias("v")).collect()}
+    n_forms = totals.get("n", 0)
+    rule_pairs = totals.get("a", 0) + totals.get("b", 0) - totals.get("ab", 0)
     all_pairs = n_forms * (n_forms - 1) / 2
     prior = (rule_pairs / recall) / all_pairs if all_pairs > 0 else None
     return features.sparkSession.createDataFrame(
