@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import marc as M
 from shelfmark.functions import marcbuild as B
 from shelfmark.functions.ids import dense_index
+from shelfmark.operators.joins import salted_join
 from shelfmark.operators.names import initials_of
 
 BROADCAST_KEYS_MAX = 2_000_000
@@ -222,16 +223,21 @@ def _sorted_set(cond: Column, value: Column) -> Column:
     return F.array_sort(F.collect_set(F.when(cond, value)))
 
 
-def wikidata_profiles(pending: DataFrame, triples: DataFrame) -> DataFrame:
-    """One profile row per pending id from its statements, two-hop codes and sitelinks."""
+def wikidata_profiles(pending: DataFrame, triples: DataFrame, salt_threshold: int = 100_000) -> DataFrame:
+    """One profile row per pending id from its statements, two-hop codes and sitelinks.
+
+    Hop targets are shared very unevenly (one gender item or country is the
+    object for a large share of people), so the hop join salts objects with
+    more than ``salt_threshold`` hops.
+    """
     ids = pending.select("wikidata_id").distinct()
     own = restrict(triples.select("s", "p", "o", "lang"), "s", ids, "wikidata_id").distinct()
     hops = own.where(F.col("p").isin(*HOP_PROPS)).select(F.col("s").alias("wikidata_id"), F.col("p").alias("via"),
                                                          F.col("o").alias("obj"))
     objs = restrict(triples.select("s", "p", "o", "lang"), "s", hops, "obj").distinct()
     objs = objs.where(F.col("p").isin("wdt:P220", "wdt:P297", "rdfs:label"))
-    two = hops.join(objs.select(F.col("s").alias("obj"), F.col("p").alias("p2"), F.col("o").alias("o2"),
-                                F.col("lang").alias("lang2")), "obj")
+    two = salted_join(hops, objs.select(F.col("s").alias("obj"), F.col("p").alias("p2"), F.col("o").alias("o2"),
+                                        F.col("lang").alias("lang2")), "obj", F.col("wikidata_id"), salt_threshold)
     links = restrict(triples.where(F.col("p") == "schema:about").select("s", "o", "lang"), "o", ids, "wikidata_id") \
         .select(F.col("o").alias("wikidata_id"), F.col("s").alias("url"), "lang").distinct()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shelfmark.operators import enrich as E
 
 LANGS = ("en", "uk", "ru")
@@ -59,10 +61,11 @@ def brute_profile(item, triples):
     return out
 
 
-def test_profiles_match_brute_force(spark):
+@pytest.mark.parametrize("salt_threshold", [100_000, 0])
+def test_profiles_match_brute_force(spark, salt_threshold):
     triples = spark.createDataFrame(TRIPLES, "s string, p string, o string, lang string")
     pending = spark.createDataFrame([(i, 1) for i in PENDING], "wikidata_id string, n_isni long")
-    got = {r.wikidata_id: r.asDict() for r in E.wikidata_profiles(pending, triples).collect()}
+    got = {r.wikidata_id: r.asDict() for r in E.wikidata_profiles(pending, triples, salt_threshold).collect()}
     assert set(got) == set(PENDING)
     for item in PENDING:
         want = brute_profile(item, TRIPLES)
