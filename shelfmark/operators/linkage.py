@@ -31,6 +31,7 @@ from pyspark.sql import Window
 from shelfmark.functions.ids import dense_index
 from shelfmark.functions.phonetic import block_key
 from shelfmark.functions.similarity import name_similarity
+from shelfmark.operators.joins import salted_join
 from shelfmark.session import ensure_checkpoint_dir
 
 FEATURE_COLUMNS = ["id", "auth_id", "server_id", "source_authid", "field", "lang", "entryname", "given",
@@ -521,7 +522,7 @@ def cluster_profile(clusters: DataFrame, k: int = 3) -> DataFrame:
         F.col("size").cast("long"), "n_clusters", (F.col("size") * F.col("n_clusters")).alias("n_forms"), "samples")
 
 
-def select_survivors(clusters: DataFrame, features: DataFrame) -> DataFrame:
+def select_survivors(clusters: DataFrame, features: DataFrame, salt_threshold: int = 100_000) -> DataFrame:
     """Keep/merge roles per (server, cluster, language) group of records.
 
     Aggregations (with map-side partial aggregation) pick one form per record
@@ -539,7 +540,10 @@ def select_survivors(clusters: DataFrame, features: DataFrame) -> DataFrame:
     score = F.struct(F.coalesce(F.col("used_count"), F.lit(0)).alias("uc"), (-F.col("id")).alias("neg_id"))
     groups = per_record.groupBy(*group_keys).agg(
         F.count(F.lit(1)).alias("_n"), F.max_by(F.col("source_authid"), score).alias("kept_authid"))
-    kept = per_record.join(groups.where(F.col("_n") >= 2), group_keys)
+    # A giant cluster makes one hot group: the join salts it (one row per group on the small side).
+    gk = F.struct(*group_keys).alias("_gk")
+    kept = salted_join(per_record.select("*", gk), groups.where(F.col("_n") >= 2).select(gk, "_n", "kept_authid"),
+                       "_gk", F.col("source_authid"), salt_threshold).drop("_gk")
     return kept.select(
         "server_id", "cluster_id", "lang", "id", "auth_id", "source_authid", "full_name",
         F.when(F.col("source_authid") == F.col("kept_authid"), F.lit("keep")).otherwise(F.lit("merge")).alias("role"),
@@ -549,13 +553,19 @@ def select_survivors(clusters: DataFrame, features: DataFrame) -> DataFrame:
 MERGE_URL = "https://%s/cgi-bin/koha/authorities/merge.pl?authid=%s&authid=%s"
 
 
-def merge_worklist(survivors: DataFrame, servers: DataFrame) -> DataFrame:
-    """One merge link per duplicate record on servers with a staff domain."""
-    kept_names = survivors.where(F.col("role") == "keep").select(
-        "server_id", "cluster_id", "lang", F.col("full_name").alias("kept_name"))
+def merge_worklist(survivors: DataFrame, servers: DataFrame, salt_threshold: int = 100_000) -> DataFrame:
+    """One merge link per duplicate record on servers with a staff domain.
+
+    Each group has one survivor, so the survivor names are one row per group;
+    a giant group's merge rows are salted against it.
+    """
+    keys = ["server_id", "cluster_id", "lang"]
+    gk = F.struct(*keys).alias("_gk")
+    kept_names = survivors.where(F.col("role") == "keep").select(gk, F.col("full_name").alias("kept_name"))
     domains = servers.where(F.col("staffdomain").isNotNull() & (F.col("staffdomain") != "")).select(
         "server_id", "staffdomain")
-    merges = survivors.where(F.col("role") == "merge").join(kept_names, ["server_id", "cluster_id", "lang"])
+    merges = salted_join(survivors.where(F.col("role") == "merge").select("*", gk), kept_names, "_gk",
+                         F.col("source_authid"), salt_threshold).drop("_gk")
     # The server table is a fixed, small dimension (one row per harvest endpoint).
     return merges.join(F.broadcast(domains), "server_id").select(
         "server_id",
