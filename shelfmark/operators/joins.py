@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column, threshold: int = 100_000,
-                max_salt: int = 512) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``key``, with hot keys of ``big`` split over tasks.
+                max_salt: int = 512, how: str = "inner") -> DataFrame:
+    """Equi-join of ``big`` and ``small`` on ``key`` (inner or left), with hot keys of ``big`` split over tasks.
 
     Keys with more than ``threshold`` rows in ``big`` get ``ceil(count / threshold)``
     salt buckets (at most ``max_salt``): their ``big`` rows pick a bucket by
@@ -26,5 +26,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column, thre
         "_salt", F.explode(F.when(F.col("_s").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_s") - 1))))
     b = b.drop("_k", "_s")
     s = s.drop("_k", "_s").withColumnRenamed(key, "_key_s").withColumnRenamed("_salt", "_salt_s")
-    joined = b.join(s, (F.col(key) == F.col("_key_s")) & (F.col("_salt") == F.col("_salt_s")))
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    joined = b.join(s, (F.col(key) == F.col("_key_s")) & (F.col("_salt") == F.col("_salt_s")), how)
     return joined.drop("_key_s", "_salt", "_salt_s")

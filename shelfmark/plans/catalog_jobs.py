@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import marc as M
 from shelfmark.operators import catalog as C
 from shelfmark.operators import maintain as MT
+from shelfmark.operators.joins import salted_join
 from shelfmark.sources import marcxml as X
 from shelfmark.sources import tables as T
 from shelfmark.sources.export import report_export
@@ -118,7 +119,8 @@ def authority_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     auth = T.read_table(spark, data_dir, T.AUTH).groupBy(F.col("source_authid").alias("authno")).agg(
         F.sum(F.when(~F.col("deleted"), 1).otherwise(0)).cast("long").alias("n_live"),
         F.sum(F.when(F.col("deleted"), 1).otherwise(0)).cast("long").alias("n_deleted"))
-    out = links.join(auth, "authno", "left").fillna(0, ["n_live", "n_deleted"])
+    # A much-cited authority is a hot key on the links side: salted left join.
+    out = salted_join(links, auth, "authno", F.col("bib_id"), how="left").fillna(0, ["n_live", "n_deleted"])
     return out.select(
         "bib_id", "server_id", "field_pos", "tag", "authno", "n_live", "n_deleted",
         F.when(F.col("n_live") > 0, F.lit("resolved")).when(F.col("n_deleted") > 0, F.lit("deleted_only"))

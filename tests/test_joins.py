@@ -16,6 +16,9 @@ def test_salted_join_equals_plain_join(spark):
                                 "id long, k string")
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), ("b", 4), ("z", 5)], "k string, v int")
     plain = big.join(small, "k").select("id", "k", "v")
+    left = big.join(small, "k", "left").select("id", "k", "v")
     for threshold in (0, 10, 10_000):
         salted = salted_join(big, small, "k", F.col("id"), threshold).select("id", "k", "v")
         assert rows_of(salted) == rows_of(plain)
+        salted_left = salted_join(big, small, "k", F.col("id"), threshold, how="left").select("id", "k", "v")
+        assert rows_of(salted_left) == rows_of(left)
