@@ -15,7 +15,15 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column, thre
     hashing ``spread``, and their ``small`` rows are copied into every bucket,
     so each pair of rows still meets exactly once. The hot-key table holds at
     most ``rows / threshold`` keys, which bounds its broadcast.
+
+    In a left join, rows of ``big`` with a NULL key cannot match; they skip
+    the join (a NULL key would hash them all to one task) and come back with
+    NULL columns from ``small``.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    nulls = big.where(F.col(key).isNull()) if how == "left" else None
+    big = big.where(F.col(key).isNotNull())
     per_bucket = max(threshold, 1)
     counts = big.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     hot = F.broadcast(counts.where(F.col("_n") > threshold).select(
@@ -26,7 +34,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column, thre
         "_salt", F.explode(F.when(F.col("_s").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_s") - 1))))
     b = b.drop("_k", "_s")
     s = s.drop("_k", "_s").withColumnRenamed(key, "_key_s").withColumnRenamed("_salt", "_salt_s")
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
     joined = b.join(s, (F.col(key) == F.col("_key_s")) & (F.col("_salt") == F.col("_salt_s")), how)
-    return joined.drop("_key_s", "_salt", "_salt_s")
+    joined = joined.drop("_key_s", "_salt", "_salt_s")
+    if nulls is not None:
+        joined = joined.unionByName(nulls, allowMissingColumns=True)
+    return joined

@@ -240,7 +240,9 @@ def with_term_frequencies(features: DataFrame, tf: DataFrame) -> DataFrame:
     """Attach each form's own full_name and roman frequencies (node-side, before pairing)."""
     fn = tf.where(F.col("col") == "full_name").select(F.col("value").alias("full_name"), F.col("freq").alias("tf_full_name"))
     rn = tf.where(F.col("col") == "roman").select(F.col("value").alias("roman"), F.col("freq").alias("tf_roman"))
-    return features.join(fn, "full_name", "left").join(rn, "roman", "left")
+    # A very common name is a hot key and most forms have no numeral (a NULL key): salted left joins.
+    with_fn = salted_join(features, fn, "full_name", F.col("id"), how="left")
+    return salted_join(with_fn, rn, "roman", F.col("id"), how="left")
 
 
 def estimate_prior(features: DataFrame, recall: float = DEFAULT_RECALL) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import enrich as E
+from shelfmark.operators.joins import salted_join
 from shelfmark.plans.authority_jobs import normalized_forms
 from shelfmark.sources import tables as T
 
@@ -137,7 +138,9 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("_wd", F.lit(True))
     # An authority's forms share the record's ISNI, so one row per authority carries it.
     per_auth = names.groupBy("server_id", "auth_id").agg(F.max(F.when(F.col("isni") != "", F.col("isni"))).alias("isni"))
-    flags = per_auth.join(known, "isni", "left").join(linked, "isni", "left")
+    # Most authorities have no ISNI (a NULL key) and one ISNI may be shared widely: salted left joins.
+    flags = salted_join(salted_join(per_auth, known, "isni", F.col("auth_id"), how="left"),
+                        linked, "isni", F.col("auth_id"), how="left")
     # Rows are distinct authorities here, so plain counts replace distinct counts (no row expansion).
     return flags.groupBy("server_id").agg(
         F.count(F.lit(1)).alias("n_auth"),

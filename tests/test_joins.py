@@ -12,7 +12,7 @@ from tests.conftest import rows_of
 
 def test_salted_join_equals_plain_join(spark):
     rng = random.Random(5)
-    big = spark.createDataFrame([(i, "hot" if rng.random() < 0.6 else rng.choice("abcde")) for i in range(400)],
+    big = spark.createDataFrame([(i, "hot" if rng.random() < 0.5 else rng.choice(["a", "b", "c", None])) for i in range(400)],
                                 "id long, k string")
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), ("b", 4), ("z", 5)], "k string, v int")
     plain = big.join(small, "k").select("id", "k", "v")
