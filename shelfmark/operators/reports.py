@@ -1,9 +1,11 @@
 """Bibliographic reports: ISBN quality and author checks.
 
-ISBN candidates, validity and statement parsing are narrow (per record). The
-agency look-up joins the candidates to the range table, which is small and
-fixed by the ISBN registration authority, through a broadcast hash join on
-the prefix; only matched rows are reduced to the first match per ISBN.
+ISBN candidates, validity and statement parsing are narrow (per record), and
+report context is read in the same pass instead of being joined back. The
+agency look-up joins the candidates to the range table, which is small,
+fixed by the ISBN registration authority and size-checked, through a
+broadcast hash join on the prefix; the offers of each candidate are reduced
+to its first match map-side, so the one shuffle moves a row per candidate.
 """
 
 from __future__ import annotations
