@@ -15,16 +15,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfmark") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfmark",
+                  max_partition_bytes: str = "64m") -> SparkSession:
     """A session with the settings the catalogue jobs expect.
 
     On a cluster, pass the cluster's master and leave the checkpoint folder to
-    the cluster configuration (``spark.checkpoint.dir``).
+    the cluster configuration (``spark.checkpoint.dir``). Size
+    ``shuffle_partitions`` to about the shuffled bytes over 200 MB (adaptive
+    execution coalesces small ones). Splits default to 64 MB because the
+    payload tables hold compressed XML that grows several times when parsed.
     """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
