@@ -19,7 +19,7 @@ from shelfmark.sources import tables as T
 from shelfmark.sources.export import report_export
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# The same result stated in plain SQL over the same tables; the tests run it with DuckDB.
 HIGH_WATER_MARKS_SQL = """
 SELECT 'biblio' AS kind, server_id, max(lastupdated) AS mark, count(*) AS n_records
 FROM catalog_biblio GROUP BY server_id

@@ -10,7 +10,7 @@ from shelfmark.operators.joins import salted_join
 from shelfmark.plans.authority_jobs import normalized_forms
 from shelfmark.sources import tables as T
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# The same result stated in plain SQL over the same tables; the tests run it with DuckDB.
 WIKIDATA_ISNI_LINKING_SQL = """
 WITH p213 AS (
   SELECT DISTINCT upper(regexp_replace(o, '\\s', '', 'g')) AS key, s AS item,
