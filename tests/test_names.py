@@ -74,3 +74,25 @@ def test_replaced_table_ids_are_unique(spark, small_dir):
     from shelfmark.plans import authority_jobs
     out = authority_jobs.replace_name_forms(spark, small_dir)
     assert out.count() == out.select("id").distinct().count()
+
+
+def test_assign_language_rules(spark):
+    f100 = "20240102aukry50      ca0"  # characters 10 to 12 give 'ukr'
+    rows = [
+        # (auth_id, field, entryname, initials, given_name, sub_8, f100)
+        (1, 200, "Шевченко", "Т. Г.", "Тарас", None, f100),            # declared from 100: ukr
+        (2, 700, "Shevchenko", "T.", "Taras", None, f100),              # Latin, declared NULL for 700: eng
+        (3, 200, "Smith", "J.", "John", "pol", None),                   # Latin, declared pol stays
+        (4, 200, "Рiвне", "", "", "rus", None),                          # Latin i in Cyrillic word: mapped, eng
+        (5, 400, "Ёлкин", "", "", "bel", None),                          # Cyrillic, declared bel: rus by Ё
+        (6, 400, "Їжак", "", "", None, "short"),                          # Cyrillic, no declared: ukr by Ї
+        (7, 400, "Бондар", "", "", "xx", None),                          # Cyrillic without marker letters: ''
+        (8, 200, "Коваль", "", "", "rus", None),                         # declared rus kept
+    ]
+    completed = spark.createDataFrame(
+        rows, "auth_id long, field int, entryname string, initials string, given_name string, sub_8 string, f100 string")
+    got = {r.auth_id: r for r in N.assign_language(completed).collect()}
+    assert {k: v.lang for k, v in got.items()} == {1: "ukr", 2: "eng", 3: "pol", 4: "eng", 5: "rus", 6: "ukr",
+                                                   7: "", 8: "rus"}
+    assert got[4].entryname == "Piвнe"  # only listed look-alikes (Р, е) turn Latin; в and н have no twin
+    assert got[1].full_name == "Шевченко Тарас"
