@@ -58,3 +58,18 @@ def test_match_pattern_profile(spark):
     top = got[(1, 4)]
     assert (top.n_pairs, top.min_weight, top.max_weight, top.example_l, top.example_r) == (3, 10.5, 12.0, 3, 2)
     assert got[(0, 0)].n_pairs == 1
+
+
+def test_distinct_name_estimate_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shelfmark.plans import authority_jobs
+    path = f"{data_root}/sf0.01"
+    exact = {r.server_id: (r.d, r.n) for r in authority_jobs.normalized_forms(spark, path).groupBy("server_id").agg(
+        F.countDistinct("full_name").alias("d"), F.count(F.lit(1)).alias("n")).collect()}
+    got = {r.server_id: (r.est_distinct, r.n_forms) for r in authority_jobs.approx_distinct_names(spark, path).collect()}
+    assert set(got) == set(exact)
+    for server, (d, n) in exact.items():
+        est, n_forms = got[server]
+        assert n_forms == n
+        assert abs(est - d) <= 0.05 * d
