@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -276,11 +276,6 @@ def _unpivot_levels(df: DataFrame) -> DataFrame:
         *[c for c in df.columns if c not in LEVEL_COLUMNS.values()], "_fl.field", "_fl.level")
 
 
-def _level_grid(spark: SparkSession) -> DataFrame:
-    rows = [(f, lv) for f, levels in LEVELS.items() for lv in levels]
-    return spark.createDataFrame(rows, "field string, level int")
-
-
 def indexed_nodes(features: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, int]:
     """Nodes with a dense 0-based ``_idx`` (by id) and the node count."""
     idx = dense_index(features.select(*cols), ["id"])
@@ -323,18 +318,73 @@ def sample_pairs(features: DataFrame, max_pairs: int = MAX_U_PAIRS, seed: int =
     return ij.join(left, "i").join(right, "j").drop("i", "j")
 
 
+def _equal_pairs(features: DataFrame, col: str) -> tuple[int, int]:
+    """(forms with a value, unordered pairs of such forms with equal values), from value counts."""
+    r = (features.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c"))
+         .agg(F.sum("c").alias("m"), F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("eq")).collect()[0])
+    return int(r["m"] or 0), int(r["eq"] or 0)
+
+
+def _one_digit_apart_pairs(features: DataFrame, col: str, width: int = 4) -> int:
+    """Unordered pairs of forms whose ``width``-digit values differ in exactly one position.
+
+    For equal-length strings that is Levenshtein distance 1. Each value is
+    offered under ``width`` keys with one position masked; two different
+    values share exactly one key when they differ in one position, so an
+    equi-join on the key finds every such value pair once (no cross join).
+    Years have a bounded domain, so the value table stays small.
+    """
+    counts = features.where(F.col(col).rlike(f"^[0-9]{{{width}}}$")).groupBy(F.col(col).alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    masks = [F.concat(F.substring("v", 1, i), F.lit("*"), F.substring("v", i + 2, width)) for i in range(width)]
+    keyed = counts.select("v", "c", F.explode(F.array(*masks)).alias("k"))
+    a = keyed.select("k", F.col("v").alias("v1"), F.col("c").alias("c1"))
+    b = keyed.select("k", F.col("v").alias("v2"), F.col("c").alias("c2"))
+    r = a.join(b, "k").where(F.col("v1") < F.col("v2")).agg(F.sum(F.col("c1") * F.col("c2")).alias("n")).collect()[0]
+    return int(r["n"] or 0)
+
+
+def exact_u(features: DataFrame) -> dict[tuple[str, int], float]:
+    """Exact u of the exact-match fields (isni, roman) and the year fields, from value counts.
+
+    A uniform sample of pairs sees few pairs where both sides carry a rare
+    field (a regnal numeral, say), so these shares are counted instead.
+    """
+    out = {}
+    for field, col in (("isni", "isni"), ("roman", "roman")):
+        m, eq = _equal_pairs(features, col)
+        total = m * (m - 1) // 2
+        if total:
+            out[(field, 1)] = eq / total
+            out[(field, 0)] = 1 - eq / total
+    for field, col in (("birth", "birth_year"), ("death", "death_year")):
+        m, eq = _equal_pairs(features, col)
+        total = m * (m - 1) // 2
+        if total:
+            near = _one_digit_apart_pairs(features, col)
+            out[(field, 2)] = eq / total
+            out[(field, 1)] = near / total
+            out[(field, 0)] = 1 - (eq + near) / total
+    return out
+
+
 def estimate_u(features: DataFrame, max_pairs: int = MAX_U_PAIRS, seed: int = 42) -> DataFrame:
-    """u per (field, level): level shares among random pairs, NULL levels excluded."""
+    """u per (field, level): level shares among pairs whose level is not NULL (-1).
+
+    The name field is estimated from a random sample of at most ``max_pairs``
+    pairs; the other fields are counted exactly (``exact_u``). A level with
+    no pairs gets ``U_FLOOR``.
+    """
     spark = features.sparkSession
-    sampled = with_levels(sample_pairs(features, max_pairs, seed))
-    long = _unpivot_levels(sampled.select(*LEVEL_COLUMNS.values())).where(F.col("level") >= 0)
-    counts = long.groupBy("field", "level").agg(F.count(F.lit(1)).alias("n"))
-    totals = long.groupBy("field").agg(F.count(F.lit(1)).alias("_t"))
-    grid = _level_grid(spark)
-    return (grid.join(counts, ["field", "level"], "left").join(totals, "field", "left")
-            .select("field", "level",
-                    F.when(F.col("n").isNull() | (F.col("_t").isNull()), F.lit(U_FLOOR))
-                    .otherwise(F.greatest(F.col("n") / F.col("_t"), F.lit(U_FLOOR))).alias("u")))
+    sampled = with_levels(sample_pairs(features.select(
+        *[c for c in PAIR_SIDE_COLUMNS if c in features.columns]), max_pairs, seed))
+    long = sampled.select(F.col(LEVEL_COLUMNS["name"]).alias("level")).where(F.col("level") >= 0)
+    counts = {r["level"]: r["n"] for r in long.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    shares = {("name", lv): counts.get(lv, 0) / total for lv in LEVELS["name"]} if total else {}
+    shares.update(exact_u(features))
+    rows = [(f, lv, float(max(shares.get((f, lv), U_FLOOR), U_FLOOR))) for f, levels in LEVELS.items() for lv in levels]
+    return spark.createDataFrame(rows, "field string, level int, u double")
 
 
 def pattern_counts(vectors: DataFrame) -> DataFrame:

@@ -73,3 +73,19 @@ def test_distinct_name_estimate_within_five_percent(spark, data_root):
         est, n_forms = got[server]
         assert n_forms == n
         assert abs(est - d) <= 0.05 * d
+
+
+def test_u_sample_within_tolerance_of_all_pairs(spark, data_root):
+    from shelfmark.plans import linkage_jobs
+    feats = linkage_jobs.features(spark, f"{data_root}/sf0.01", checkpoint=True)
+    n = feats.count()
+    everything = n * (n - 1) // 2
+    assert everything > L.MAX_U_PAIRS  # the default really samples
+    exact = {(r.field, r.level): r.u for r in L.estimate_u(feats, max_pairs=everything).collect()}
+    sampled = {(r.field, r.level): r.u for r in L.estimate_u(feats).collect()}
+    assert set(exact) == set(sampled)
+    for key, u in exact.items():
+        tolerance = 0.002 if u < 0.02 else 0.1 * u
+        assert abs(sampled[key] - u) <= tolerance, key
+    for field in L.LEVELS:
+        assert abs(sum(v for (f, _), v in sampled.items() if f == field) - 1) <= 0.001
