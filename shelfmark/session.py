@@ -7,10 +7,12 @@ the shared checkpoint folder that iterative jobs use to cut lineage.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfmark.sources import fs
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -64,3 +66,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for written intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return base.rstrip("/") + "/" + name
+
+
+class WrittenTables:
+    """Intermediate tables, each written once as Parquet under a new folder of the shared checkpoint folder.
+
+    Reading a written table cuts lineage and survives lost executors.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+        self.paths: list[str] = []
+        self.count = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = fs.join(self.folder, str(self.count))
+        self.count += 1
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_all_but_last(self) -> None:
+        """Delete the tables written before the last one."""
+        for path in self.paths[:-1]:
+            fs.delete(self.spark, path)
+        del self.paths[:-1]
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there."""
+    return WrittenTables(df.sparkSession, name).write(df)

@@ -26,3 +26,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[x.strip("/") for x in parts]])
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
