@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding.
 
 Encoding runs a finite-state transducer over the bytes of each piece that the
-split pattern finds. Which tokens end a text depends on a few pending bytes
-only, so a state is the last settled token plus the bytes after it; a
-transition reads one byte and emits every token that no continuation can
-change. States and transitions are worked out when first met and kept, so the
-merge rules are compiled lazily, for the byte sequences the data really hold.
+split pattern finds. A state stands for the last bytes that may still begin or
+continue a token, and lists the tokens that can end there; the one that stays
+apart from the token before it is the last token of the text so far. Tokens are
+emitted once no continuation can change them, which needs a few bytes of
+lookahead. States and transitions are worked out when first met and kept; their
+number is bounded by the vocabulary, whatever the data.
 
 Decoding joins the tokens' bytes and passes them through an incremental UTF-8
 machine whose state is the unfinished character, so ids can arrive in any
@@ -19,11 +20,14 @@ UTF-8 decode to U+FFFD.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +35,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Memory bounds of one worker's tables; a full table is emptied and fills again.
-MAX_PIECES = 700_000
-MAX_STATES = 250_000
+MAX_PIECES = 400_000
 MAX_PAIRS = 1_000_000
 # A long text is split and looked up in windows of about this many characters.
 WINDOW_CHARS = 1 << 20
 DECODE_IDS = 1 << 16
-NONE = 1 << 40  # above every rank
+LOOKAHEAD = 64  # pending bytes after which settled tokens are looked for
+SHIFT = 32
+NONE = 1 << SHIFT  # above every rank
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,34 +52,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class State:
-    """A transducer state: the pending bytes after the last settled token.
+    """The longest run of last bytes that begins some token, and the (token, size) that can end here, longest first."""
 
-    ``steps[k]`` is the token that ends at pending byte k in the encoding of
-    the text up to there; only ends that a later token may still build on, and
-    the ends below them, are kept. ``starts`` are the ends where a token still
-    being read may begin.
-    """
+    __slots__ = ("moves", "tail", "tokens")
 
-    __slots__ = ("end", "moves", "settled", "starts", "steps", "tail")
+    def __init__(self, tail: bytes, tokens: list[tuple[int, int]]):
+        self.tail, self.tokens = tail, tokens
+        self.moves: dict[int, State] = {}
 
-    def __init__(self, settled: int, tail: bytes, steps: dict[int, int], starts: tuple[int, ...], end: tuple[int, ...]):
-        self.settled, self.tail, self.steps, self.starts, self.end = settled, tail, steps, starts, end
-        self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
 
+class Neighbours(dict):
+    """Whether two tokens stay apart when they meet, by ``left << SHIFT | right``; worked out on demand.
 
-class Transducer:
-    """Encodes byte strings by merge ranks, as repeated lowest-rank merging would."""
+    An encoding is right if all its neighbours stay apart.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:k] for token in ranks for k in range(len(token))}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.reset()
+    def __init__(self, ranks: dict[bytes, int], tokens: dict[int, bytes]):
+        super().__init__()
+        self.ranks, self.tokens = ranks, tokens
 
-    def reset(self) -> None:
-        self.states: dict[tuple[int, bytes], State] = {}
-        self.start = State(-1, b"", {}, (0,), ())
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MAX_PAIRS:
+            self.clear()
+        left, right = self.tokens[pair >> SHIFT], self.tokens[pair & (1 << SHIFT) - 1]
+        apart = self[pair] = self.merge(left + right) == [left, right]
+        return apart
 
     def merge(self, data: bytes) -> list[bytes]:
         """Plain BPE: join the adjacent pair of lowest rank, leftmost first, until none is a token."""
@@ -91,73 +93,59 @@ class Transducer:
                 ranks[k] = rank_of(parts[k] + parts[k + 1], NONE)
         return parts
 
-    def adjacent(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay apart when they meet; an encoding is right if all its neighbours do."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            a, b = self.tokens[left], self.tokens[right]
-            found = self.pairs[left, right] = self.merge(a + b) == [a, b]
+
+class Transducer:
+    """Encodes byte strings by merge ranks, as repeated lowest-rank merging would."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.apart = Neighbours(ranks, self.tokens)
+        self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.states: dict[tuple[bytes, tuple], State] = {}
+        self.start = State(b"", [])
+
+    def move(self, state: State, byte: int) -> State:
+        """Work out, and keep, the state after one more byte."""
+        read = state.tail + bytes((byte,))
+        ends = [read[k:] for k in range(len(read))]
+        tokens = tuple((self.ranks[x], len(x)) for x in ends if x in self.ranks)
+        tail = next((x for x in ends if x in self.prefixes), b"")
+        found = state.moves[byte] = self.states.setdefault((tail, tokens), State(tail, tokens))
         return found
 
-    def path(self, steps: dict[int, int], low: int, high: int) -> tuple[int, ...]:
+    def path(self, last: list[int], low: int, high: int) -> list[int]:
         """The tokens from end ``low`` up to end ``high``."""
         out = []
         while high > low:
-            out.append(steps[high])
-            high -= len(self.tokens[steps[high]])
-        return tuple(reversed(out))
-
-    def move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Work out, and keep, the state after one more byte and the tokens it settles."""
-        tail, steps, tokens, prefixes = state.tail + bytes((byte,)), state.steps, self.tokens, self.prefixes
-        size, starts = len(tail), []
-        for start in state.starts:
-            rest = tail[start:]
-            if size not in steps and (token := self.ranks.get(rest)) is not None:
-                before = steps[start] if start else state.settled
-                if before < 0 or self.adjacent(before, token):
-                    steps = {**steps, size: token}
-            if rest in prefixes:
-                starts.append(start)
-        starts.append(size)
-        # All live ends share their tokens up to their nearest common end: those are settled.
-        cut, used = size, []
-        ends = starts[:-1]
-        while ends:
-            if cut > (other := ends[-1]):
-                used.append(cut)
-                cut -= len(tokens[steps[cut]])
-            elif cut == other:
-                ends.pop()
-            else:
-                ends.pop()
-                used.append(other)
-                if (other := other - len(tokens[steps[other]])) not in ends:
-                    ends.append(other)
-                    ends.sort()
-        emitted = self.path(steps, 0, cut) if cut else ()
-        # The last settled token matters only while a token may still begin right after it.
-        settled = (emitted[-1] if emitted else state.settled) if starts[0] == cut else -1
-        tail = tail[cut:]
-        found = self.states.get((settled, tail))
-        if found is None:
-            kept = {k - cut: steps[k] for k in used}
-            found = self.states[settled, tail] = State(settled, tail, kept, tuple([k - cut for k in starts]), self.path(kept, 0, size - cut))
-        state.moves[byte] = out = (found, emitted)
-        return out
+            out.append(last[high])
+            high -= len(self.tokens[last[high]])
+        return out[::-1]
+
+    def settled(self, state: State, last: list[int]) -> int:
+        """The end up to which all continuations share their tokens."""
+        size = len(last) - 1
+        ends = {size, *(size - k for k in range(1, len(state.tail) + 1) if state.tail[-k:] in self.prefixes)}
+        while len(ends) > 1:
+            ends.remove(end := max(ends))
+            ends.add(end - len(self.tokens[last[end]]))
+        return ends.pop()
 
     def encode(self, data: bytes) -> list[int]:
-        if len(self.states) > MAX_STATES:
-            self.reset()
-        state, out = self.start, []
+        out: list[int] = []
+        last = [-1]  # last[k]: the last token of the first k pending bytes; at 0 the last settled one
+        state, apart = self.start, self.apart
         for byte in data:
-            state, emitted = state.moves.get(byte) or self.move(state, byte)
-            if emitted:
-                out += emitted
-        out += state.end
-        return out
+            state = state.moves.get(byte) or self.move(state, byte)
+            for token, size in state.tokens:
+                before = last[-size]
+                if before < 0 or apart[before << SHIFT | token]:
+                    break
+            last.append(token)
+            if len(last) > LOOKAHEAD and (end := self.settled(state, last)):
+                out += self.path(last, 0, end)
+                del last[:end]
+        return out + self.path(last, 0, len(last) - 1)
 
 
 class Encoder:
@@ -172,7 +160,7 @@ class Encoder:
     def piece(self, text: str) -> bytes:
         if len(self.pieces) >= MAX_PIECES:
             self.pieces.clear()
-        ids = np.array(self.transducer.encode(text.encode()), np.int32).tobytes()
+        ids = array("i", self.transducer.encode(text.encode())).tobytes()
         if len(text) < 64:
             self.pieces[text] = ids
         return ids
@@ -224,6 +212,12 @@ def decode_ids(ids: np.ndarray, tokens: list[bytes | None]) -> str:
     return "".join(parts) + stream.close()
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(ranks: Broadcast, pattern: str) -> Encoder:
+    """The worker's encoder; later tasks find its tables filled."""
+    return Encoder(ranks.value, pattern)
+
+
 def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column | str], Column]:
     """A column function: text to ``array<int>`` of token ids, special tokens read as ordinary text.
 
@@ -233,11 +227,9 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN)
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = Encoder(ranks.value, pattern)
-        for texts in batches:
-            packed = [own.encode(text) if text else b"" for text in map(pa.StringScalar.as_py, texts)]
-            yield list_array(packed)
+    def encode(texts: pa.Array) -> pa.Array:
+        own = worker_encoder(ranks, pattern)
+        return list_array(own.encode(text) if text else b"" for text in map(pa.StringScalar.as_py, texts))
 
     return encode
 
