@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def with_least(near: DataFrame) -> DataFrame:
         # Dealing the minima out anew leaves a plain shuffle on both sides of the join, so that
         # adaptive execution can split the rows of a node with very many neighbours.
-        least = near.groupBy("v").agg(F.min("u").alias("m")).repartition("m")
+        least = near.groupBy("v").agg(F.min("u").alias("m")).repartition("m", "v")
         return near.join(least, "v")
 
     now = tables.write(neat(edges))
