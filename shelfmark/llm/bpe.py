@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -153,6 +153,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
+        self.table = token_table(ranks)
         self.split = regex.compile(pattern)
         self.gap = regex.compile(r"(?<=\S)\s")
         self.pieces: dict[str, bytes] = {}
@@ -242,18 +243,34 @@ def list_array(packed: Iterable[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
-def decoder(spark: SparkSession, ranks_path: str) -> Callable[[Column | str], Column]:
-    """A column function: ``array<int>`` of token ids back to text."""
-    ranks = read_ranks(ranks_path)
+def token_table(ranks: dict[bytes, int]) -> list[bytes | None]:
     table: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    tokens = spark.sparkContext.broadcast(table)
+    return table
+
+
+def decoder(spark: SparkSession, ranks_path: str) -> Callable[[Column | str], Column]:
+    """A column function: ``array<int>`` of token ids back to text."""
+    tokens = spark.sparkContext.broadcast(token_table(read_ranks(ranks_path)))
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            yield pa.array([decode_ids(row.values.to_numpy(zero_copy_only=False), tokens.value) if row.is_valid else ""
-                            for row in rows], pa.string())
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array([decode_ids(row.values.to_numpy(zero_copy_only=False), tokens.value) if row.is_valid else ""
+                         for row in rows], pa.string())
 
     return decode
+
+
+def round_tripper(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column | str], Column]:
+    """A column function: text to (ids, decoded), both steps in one worker, to check an encoding as it is made."""
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        own = worker_encoder(ranks, pattern)
+        packed = [own.encode(text) if text else b"" for text in map(pa.StringScalar.as_py, texts)]
+        decoded = pa.array([decode_ids(np.frombuffer(ids, np.int32), own.table) for ids in packed], pa.string())
+        return pa.StructArray.from_arrays([list_array(packed), decoded], ["ids", "decoded"])
+
+    return there_and_back

@@ -40,9 +40,8 @@ def ranks_path() -> str:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of ids and of the text decoded from them."""
-    encode, decode = bpe.encoder(spark, ranks_path()), bpe.decoder(spark, ranks_path())
-    ids = read(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select("doc_id", "ids", decode("ids").alias("decoded")).select(
+    there_and_back = bpe.round_tripper(spark, ranks_path())
+    return read(spark, folder, "documents").select("doc_id", there_and_back("text").alias("t")).select("doc_id", "t.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))
 

@@ -50,5 +50,7 @@ def test_columns_round_trip(spark):
     encode, decode = bpe.encoder(spark, PATH), bpe.decoder(spark, PATH)
     out = rows.select("doc_id", encode("text").alias("t")).select("doc_id", "t", decode("t").alias("back")).orderBy("doc_id").collect()
     assert [r.back for r in out] == [t or "" for t in texts]
+    both = rows.select("doc_id", bpe.round_tripper(spark, PATH)("text").alias("r")).orderBy("doc_id").collect()
+    assert [(r.r.ids, r.r.decoded) for r in both] == [(r.t, r.back) for r in out]
     assert out[0].t == REFERENCE.encode_ordinary(texts[0])
     assert rows.where(F.lit(False)).select(encode("text")).count() == 0
