@@ -32,7 +32,7 @@ LEAST_DOCUMENTS = 8  # sample documents a feature must occur in
 STEM_BYTES = 4
 STEPS = 80
 PENALTY = 5e-4
-MAX_WORDS = 500_000  # words whose weight a worker remembers
+MAX_WORDS = 100_000  # words whose weight a worker remembers
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 #: Lower-case letters, digits and bytes of non-ASCII letters stay; all else parts words.
