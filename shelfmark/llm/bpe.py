@@ -22,7 +22,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -213,10 +213,15 @@ def decode_ids(ids: np.ndarray, tokens: list[bytes | None]) -> str:
     return "".join(parts) + stream.close()
 
 
-@lru_cache(maxsize=1)
+#: A worker's encoders by their vocabulary's broadcast. They go with it, when the worker turns to other work.
+ENCODERS: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
+
 def worker_encoder(ranks: Broadcast, pattern: str) -> Encoder:
     """The worker's encoder; later tasks find its tables filled."""
-    return Encoder(ranks.value, pattern)
+    if ranks not in ENCODERS:
+        ENCODERS[ranks] = Encoder(ranks.value, pattern)
+    return ENCODERS[ranks]
 
 
 def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column | str], Column]:
