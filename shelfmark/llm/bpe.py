@@ -31,6 +31,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm.frames import share
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -230,7 +232,7 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN)
     The vocabulary is read on the driver and broadcast; its size is that of the
     file, whatever the data.
     """
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = share(spark, read_ranks(ranks_path))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -257,7 +259,7 @@ def token_table(ranks: dict[bytes, int]) -> list[bytes | None]:
 
 def decoder(spark: SparkSession, ranks_path: str) -> Callable[[Column | str], Column]:
     """A column function: ``array<int>`` of token ids back to text."""
-    tokens = spark.sparkContext.broadcast(token_table(read_ranks(ranks_path)))
+    tokens = share(spark, token_table(read_ranks(ranks_path)))
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
@@ -269,7 +271,7 @@ def decoder(spark: SparkSession, ranks_path: str) -> Callable[[Column | str], Co
 
 def round_tripper(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column | str], Column]:
     """A column function: text to (ids, decoded), both steps in one worker, to check an encoding as it is made."""
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = share(spark, read_ranks(ranks_path))
 
     @F.arrow_udf("ids array<int>, decoded string")
     def there_and_back(texts: pa.Array) -> pa.Array:

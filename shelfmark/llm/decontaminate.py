@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfmark.llm.frames import unused_name
+from shelfmark.llm.frames import share, unused_name
 
 WINDOW = 10
 BLOCK_WORDS = 200_000  # item words in one automaton, some 100 MB in a worker
@@ -180,7 +180,7 @@ def item_blocks(items: DataFrame, key: str, text: str, window: int, block_words:
 
 def finder(spark: SparkSession, block: list, window: int = WINDOW) -> Callable[[Column | str], Column]:
     """A column function: text to its number of words, hit spans (characters and words) and found items."""
-    shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
+    shared = share(spark, ItemAutomaton(block, window))
 
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

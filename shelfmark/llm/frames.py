@@ -2,9 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import TypeVar
+
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+BATCH_BYTES = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound by size what a Python worker gets at a time.
+
+    Texts differ in length by orders of magnitude, so a bound by rows, the
+    default, does not bound a worker's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast what a function over texts needs; its batches are bounded."""
+    bound_batches(spark)
+    return spark.sparkContext.broadcast(value)
+
 
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``df`` already has such a column (in either case)."""

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from shelfmark.llm.frames import first_by_hash
+from shelfmark.llm.frames import bound_batches, first_by_hash
 
 SAMPLE = 10_000  # trusted positives, and as many unlabelled texts, that the model is fitted on
 STEPS = 600
@@ -73,6 +73,7 @@ def make_up_of(texts: pa.Array) -> pa.Array:
 def train(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, prior: float, sample: int = SAMPLE, key: str = "doc_id",
           text: str = "text") -> QualityModel:
     """Fit on at most ``sample`` documents of either set of keys; only their features reach the driver."""
+    bound_batches(docs.sparkSession)
     sets = []
     for keys in (trusted, unlabelled):
         chosen = F.broadcast(first_by_hash(keys, key, sample).withColumnRenamed(key, "_key"))

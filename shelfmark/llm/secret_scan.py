@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm.frames import bound_batches, share
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -85,6 +87,7 @@ def train(docs: DataFrame, text: str = "text") -> SecretModel:
         kind, pair = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(pair), pa.array(totals[kind, pair])], ["kind", "pair", "n"])
 
+    bound_batches(docs.sparkSession)
     rows = docs.select(text).mapInArrow(count, "kind long, pair long, n long").groupBy("kind", "pair").agg(F.sum("n").alias("n"))
     totals = np.zeros((2, SIZE * SIZE))
     for row in rows.collect():  # at most two counts a pair
@@ -119,7 +122,7 @@ def find_secrets(text: str, model: SecretModel) -> list[tuple[int, int, int]]:
 
 def scanner(spark: SparkSession, model: SecretModel) -> Callable[[Column | str], Column]:
     """A column function: text to its secrets as (kind, start, end) in characters, ends exclusive."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
@@ -132,7 +135,7 @@ def scanner(spark: SparkSession, model: SecretModel) -> Callable[[Column | str],
 
 def masker(spark: SparkSession, model: SecretModel) -> Callable[[Column | str], Column]:
     """A column function: text with every secret replaced by ``MASK``; NULL stays NULL."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     def masked(text: str) -> str:
         parts, at = [], 0

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shelfmark.llm.frames import bound_batches
 from shelfmark.operators.components import connected_components
 from shelfmark.session import written
 
@@ -85,6 +86,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
     def print_of(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(key), print_of(text).alias("print"))
 
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.frames import labelled_sample
+from shelfmark.llm.frames import labelled_sample, share
 
 SAMPLE_PER_CLASS = 3_000  # documents of either label that the weights are fitted on
 LEAST_DOCUMENTS = 8  # sample documents a feature must occur in
@@ -133,7 +133,7 @@ def score_text(text: str, bias: float, weight: Callable[[bytes], float]) -> tupl
 
 def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column | str], Column]:
     """A column function: text to (score, sentences), offsets in characters, ends exclusive."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
     kind = pa.struct([("score", pa.float64()), ("sentences", pa.list_(
         pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
 
