@@ -20,7 +20,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -237,22 +239,22 @@ def hit_words(found: Column) -> Column:
     return total["n"].cast("long")
 
 
-@F.udf(StringType(), useArrow=False)
-def without_spans(text: str, spans: list) -> str:
-    """The text less its spans; runs only for texts that have some."""
-    parts, at = [], 0
-    for span in spans:
-        parts.append(text[at:max(at, span.start)])
-        at = max(at, span.end)
-    return "".join([*parts, text[at:]])
+@F.arrow_udf(StringType())
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts less their spans; NULL stays NULL."""
+    out = texts.to_pylist()
+    for row in np.flatnonzero(pc.greater(pc.list_value_length(spans), 0)).tolist():
+        text, parts, at = out[row], [], 0
+        for span in spans[row].as_py():
+            parts.append(text[at:max(at, span["start"])])
+            at = max(at, span["end"])
+        out[row] = "".join([*parts, text[at:]])
+    return pa.array(out, pa.string())
 
 
 def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", max_share: float = MAX_SHARE, **options) -> DataFrame:
     """``docs`` without the passages found, and without texts that consist of them by more than ``max_share``."""
     found = unused_name(docs, "found")
     marked = find_items(docs, items, text, found=found, **options)
-    hit = hit_words(F.col(found))
-    clean = marked.where(hit == 0)
-    cut = marked.where((hit > 0) & (hit <= F.col(found)["n_words"] * max_share)).withColumn(
-        text, without_spans(text, F.col(found)["spans"]))
-    return clean.unionByName(cut).select(*docs.columns)
+    kept = marked.where(hit_words(F.col(found)) <= F.col(found)["n_words"] * max_share)
+    return kept.withColumn(text, without_spans(text, F.col(found)["spans"])).select(*docs.columns)
