@@ -34,18 +34,6 @@ TO_SPACE = "!\"(){}<>;:?¿¡,/\\*|%=ℤ‘’‛“”„‧"
 MATH_FROM = "−×÷"
 MATH_TO = "-x/"
 
-# Combining marks that the optional diacritic fold strips: acute, breve,
-# candrabindu, cedilla, ring above, ring below, circumflex, dot below, double
-# acute, double tilde (two halves), double low line, grave, caron, comma above
-# right, comma above, turned comma above, ligature (two halves), macron, Greek
-# numeral sign, ogonek, comma below, diaeresis, low line, Devanagari anudatta,
-# tilde.
-FOLD_MARKS = frozenset([
-    "\u0301", "\u0306", "\u0310", "\u0327", "\u030A", "\u0325", "\u0302", "\u0323", "\u030B",
-    "\u0360", "\u0361", "\u0333", "\u0300", "\u030C", "\u0315", "\u0313", "\u0312", "\u0362",
-    "\u0363", "\u0304", "\u0374", "\u0328", "\u0326", "\u0308", "\u0332", "\u0953", "\u0303",
-])
-
 # Cyrillic letters kept whole by the fold: base letter and the mark that makes
 # Й/й (breve) and Ё/ё, Ї/ї (diaeresis).
 FOLD_KEEP = {("И", "\u0306"), ("и", "\u0306"), ("Е", "\u0308"), ("е", "\u0308"), ("І", "\u0308"), ("і", "\u0308")}
@@ -76,7 +64,7 @@ def _fold_one(text: str | None) -> str | None:
     decomposed = unicodedata.normalize("NFD", text)
     out = []
     for ch in decomposed:
-        if ch in FOLD_MARKS and not (out and (out[-1], ch) in FOLD_KEEP):
+        if unicodedata.category(ch) == "Mn" and not (out and (out[-1], ch) in FOLD_KEEP):
             continue
         out.append(ch)
     return unicodedata.normalize("NFC", "".join(out))
@@ -84,7 +72,7 @@ def _fold_one(text: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def fold_diacritics(s: pd.Series) -> pd.Series:
-    """Strip the fold marks, keeping Й, Ё and Ї (Arrow-batched)."""
+    """Strip all combining marks, keeping Й, Ё and Ї (Arrow-batched)."""
     return s.map(_fold_one)
 
 

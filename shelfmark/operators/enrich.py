@@ -306,7 +306,6 @@ def wikidata_bindings(responses: DataFrame) -> DataFrame:
 # Source codes and Wikipedia names used in the generated authority record.
 ID_PREFIXES = [("viaf", "(VIAF)"), ("loc", "(US-dlc)"), ("bnf", "(FR-PaBFM)"), ("nlr", "(RU-SpRNB)"),
                ("gnd", "(DE-101)")]
-GENDER_CODES = {"female": "aa", "male": "ba"}
 WIKI_NAMES = [("uk", "Вікіпедія"), ("en", "Wikipedia"), ("ru", "Википедия")]
 
 

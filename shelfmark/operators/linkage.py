@@ -31,8 +31,8 @@ from pyspark.sql import Window
 from shelfmark.functions.ids import dense_index
 from shelfmark.functions.phonetic import block_key
 from shelfmark.functions.similarity import name_similarity
+from shelfmark.operators.components import connected_components
 from shelfmark.operators.joins import salted_join
-from shelfmark.session import ensure_checkpoint_dir
 
 FEATURE_COLUMNS = ["id", "auth_id", "server_id", "source_authid", "field", "lang", "entryname", "given",
                    "full_name", "isni", "roman", "birth_year", "death_year", "used_count"]
@@ -54,7 +54,8 @@ MAX_U_PAIRS = 1_000_000
 # A level never seen among sampled pairs gets this u, so no log-ratio is infinite.
 U_FLOOR = 1e-6
 M_FLOOR = 1e-6
-EM_ITERATIONS = 25
+EM_TOLERANCE = 1e-9  # relative gain in log-likelihood below which EM has settled
+PRIOR_FLOOR = 1e-9  # for data without any pair that agrees on a rule
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -391,7 +392,7 @@ def pattern_counts(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy(*LEVEL_COLUMNS.values()).agg(F.count(F.lit(1)).alias("n_pairs"))
 
 
-def estimate_m(vectors: DataFrame, u: DataFrame, prior: float, iterations: int = EM_ITERATIONS) -> DataFrame:
+def estimate_m(vectors: DataFrame, u: DataFrame, prior: float) -> DataFrame:
     """m per (field, level) by expectation maximisation over agreement-pattern counts.
 
     The pairs are reduced to pattern counts in one distributed aggregation;
@@ -410,8 +411,8 @@ def estimate_m(vectors: DataFrame, u: DataFrame, prior: float, iterations: int =
         for lv, v in zip(levels, raw):
             m_map[(f, lv)] = v / s
     lam = min(max(prior if prior else 0.001, 1e-9), 0.5)
-    history = []
-    for _ in range(iterations):
+    last = -math.inf
+    while True:
         num = {key: 0.0 for key in m_map}
         den = {f: 0.0 for f in LEVELS}
         total_p, total_n, loglik = 0.0, 0.0, 0.0
@@ -434,7 +435,9 @@ def estimate_m(vectors: DataFrame, u: DataFrame, prior: float, iterations: int =
                     continue
                 num[(f, lv)] += prob * cnt
                 den[f] += prob * cnt
-        history.append(loglik)
+        if loglik - last <= EM_TOLERANCE * abs(loglik):
+            break
+        last = loglik
         for key in m_map:
             f = key[0]
             m_map[key] = max(num[key] / den[f], M_FLOOR) if den[f] > 0 else m_map[key]
@@ -451,7 +454,7 @@ def estimate_m(vectors: DataFrame, u: DataFrame, prior: float, iterations: int =
 def parameter_table(prior: float, m_u: DataFrame) -> DataFrame:
     """The parameters a scoring run used: the prior and (m, u) per field and level."""
     spark = m_u.sparkSession
-    prior_row = spark.createDataFrame([("prior", -1, float(prior), None)], "field string, level int, m double, u double")
+    prior_row = spark.createDataFrame([("prior", -1, float(prior or 0.0), None)], "field string, level int, m double, u double")
     return prior_row.unionByName(m_u)
 
 
@@ -480,6 +483,7 @@ def with_weights(pairs: DataFrame, m_u: DataFrame, prior: float) -> DataFrame:
     """Adds per-field terms, weight and probability to pairs with levels."""
     rows = [r.asDict() for r in m_u.collect()]  # at most a few dozen rows
     terms = _weights_columns(rows, prior)
+    prior = min(max(prior or 0.0, PRIOR_FLOOR), 1 - PRIOR_FLOOR)
     base = math.log2(prior / (1 - prior))
     out = pairs.withColumns(terms)
     weight = F.lit(base) + sum((F.col(c) for c in terms), F.lit(0.0))
@@ -503,53 +507,6 @@ def match_pattern_profile(weighted: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- clusters
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) where label is the lowest node id of the node's component.
-
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) over
-    an undirected edge list ``(a, b)``; converges in O(log² n) rounds, so long
-    chains finish. Each round's edge set is checkpointed to cut lineage, and
-    only a two-number fingerprint per round reaches the driver.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = (edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-         .where(F.col("a") != F.col("b")).distinct().checkpoint())
-
-    def both_ways(df: DataFrame) -> DataFrame:
-        return df.select(F.col("a").alias("v"), F.col("b").alias("u")).unionByName(
-            df.select(F.col("b").alias("v"), F.col("a").alias("u")))
-
-    def fingerprint(df: DataFrame) -> tuple:
-        r = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")).collect()[0]
-        return (r["n"], r["h"])
-
-    prev = fingerprint(e)
-    for _ in range(max_rounds):
-        # Large star: link every larger neighbour of v to v's smallest neighbour (or v).
-        nb = both_ways(e)
-        mins = nb.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("m"))
-        large = (nb.where(F.col("u") > F.col("v")).join(mins, "v")
-                 .select(F.col("u").alias("a"), F.col("m").alias("b")))
-        large = large.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
-            .where(F.col("a") != F.col("b")).distinct()
-        # Small star: link v and its smaller neighbours to the smallest of them.
-        nb2 = both_ways(large).where(F.col("u") < F.col("v"))
-        mins2 = nb2.groupBy("v").agg(F.min("u").alias("m"))
-        small = nb2.join(mins2, "v").select(F.col("u").alias("a"), F.col("m").alias("b")).unionByName(
-            mins2.select(F.col("v").alias("a"), F.col("m").alias("b")))
-        e = (small.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-             .where(F.col("a") != F.col("b")).distinct().checkpoint())
-        cur = fingerprint(e)
-        if cur == prev:
-            break
-        prev = cur
-    else:
-        raise RuntimeError("connected components did not converge")
-    nb = both_ways(e)
-    return nb.groupBy(F.col("v").alias("node")).agg(F.least(F.min("u"), F.first("v")).alias("label"))
-
-
 def cluster_matches(features: DataFrame, scored: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """(id, auth_id, cluster_id) for every form; singletons are their own cluster."""
     edges = scored.where(F.col("probability") >= threshold).select(F.col("id_l").alias("a"), F.col("id_r").alias("b"))

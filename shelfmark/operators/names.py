@@ -70,7 +70,7 @@ def clean_names(forms: DataFrame, fold: bool = False) -> DataFrame:
 
 
 def initials_of(given: Column) -> Column:
-    """'Jean-Paul' → 'J.-P.'; 'Jean Paul' → 'J. P.'; empty hyphen parts are skipped."""
+    """'Jean-Paul' → 'J.-P.'; 'Jean Paul' → 'J. P.'; empty parts are skipped."""
     words = F.split(given, r"(?U)\s+")
     per_word = F.transform(
         words,
@@ -78,7 +78,7 @@ def initials_of(given: Column) -> Column:
             F.transform(F.filter(F.split(w, "-"), lambda p: p != ""), lambda p: F.concat(F.substring(p, 1, 1), F.lit("."))),
             "-"),
     )
-    return F.array_join(per_word, " ")
+    return F.array_join(F.filter(per_word, lambda w: w != ""), " ")
 
 
 def full_name(entry: Column, given: Column, initials: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from shelfmark.functions import marc as M
-from shelfmark.functions.similarity import jaro_winkler
+from shelfmark.functions.similarity import jaro_winkler_many
 from shelfmark.functions.text import nfkc
 
 # ---------------------------------------------------------------- ISBN
@@ -122,23 +122,19 @@ def isbn_ranges(groups: DataFrame) -> DataFrame:
 
 
 MAX_PREFIX_DIGITS = 12
-MAX_BROADCAST_RANGES = 200_000
 
 
 def _with_agency(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Adds ``masked``, ``agency`` and ``range_text`` to validated candidates keyed by (bib_id, ord).
 
     Each valid ISBN is offered under every prefix length and equi-joined to
-    the broadcast range table on the prefix digits; the seven-digit window
+    the range table on the prefix digits; the seven-digit window
     after the prefix (right-padded with zeros) must fall in the range. The
     first match by (group_seq, rule_pos) wins. Other rows pass with one
     unmatched offer. All offers of a candidate come from one input row, so the
     map-side partial aggregate already reduces them to one row per candidate
     before the single shuffle; carried columns ride along as ``any_value``.
     """
-    n_ranges = ranges.count()
-    if n_ranges > MAX_BROADCAST_RANGES:
-        raise ValueError(f"range table has {n_ranges} rows; expected a registration-authority sized table")
     valid = F.col("validity") == "Valid"
     offered = rows.select("*", F.explode_outer(F.when(valid, F.sequence(F.lit(1), F.lit(MAX_PREFIX_DIGITS))))
                           .alias("plen"))
@@ -146,7 +142,7 @@ def _with_agency(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     r = ranges.select("prefix_digits", F.col("prefix").alias("_prefix"), "lo", "hi", F.col("length").alias("_len"),
                       F.col("range_text").alias("_range"), F.col("agency").alias("_agency"), "group_seq", "rule_pos")
     window = F.rpad(F.substr(F.col("isbn13"), F.col("plen") + 1, F.lit(7)), 7, "0").cast("int")
-    offered = offered.join(F.broadcast(r), "prefix_digits", "left")
+    offered = offered.join(r, "prefix_digits", "left")
     match = F.when(window.between(F.col("lo"), F.col("hi")), F.struct(
         "group_seq", "rule_pos", F.col("_prefix").alias("prefix"), "plen", F.col("_len").alias("length"),
         F.col("_range").alias("range_text"), F.col("_agency").alias("agency")))
@@ -272,17 +268,17 @@ def _sorted_tokens(text: str) -> str:
 
 
 def first_similar(mention: pd.Series, headings: pd.Series, threshold: float) -> pd.Series:
-    out = []
-    for m, hs in zip(mention, headings):
-        hit = -1
-        if m is not None and hs is not None:
-            key = _sorted_tokens(m)
-            for idx, h in enumerate(hs):
-                if h is not None and jaro_winkler(key, _sorted_tokens(h)) >= threshold:
-                    hit = idx
-                    break
-        out.append(hit)
-    return pd.Series(out, dtype="int32")
+    """Position of each mention's first heading that passes, or -1; the batch's distinct pairs are scored at once."""
+    keys = {t: _sorted_tokens(t) for t in {*mention.dropna(), *(h for hs in headings if hs is not None for h in hs if h is not None)}}
+    rows = [[(keys[m], keys[h]) if h is not None else None for h in hs] if m is not None and hs is not None else []
+            for m, hs in zip(mention, headings)]
+    pairs = sorted({p for row in rows for p in row if p})
+    passing = set()
+    for k in range(0, len(pairs), 4096):
+        part = pairs[k:k + 4096]
+        scores = jaro_winkler_many([a for a, _ in part], [b for _, b in part])
+        passing.update(p for p, score in zip(part, scores) if score >= threshold)
+    return pd.Series([next((k for k, p in enumerate(row) if p in passing), -1) for row in rows], dtype="int32")
 
 
 MATCH_THRESHOLD = 0.85

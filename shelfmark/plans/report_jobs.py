@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import catalog as C
 from shelfmark.operators import reports as R
 from shelfmark.plans.catalog_jobs import parsed_biblio
+from shelfmark.session import case_sensitive
 from shelfmark.sources import tables as T
 from shelfmark.sources.export import report_export
 
@@ -55,7 +56,7 @@ def access_points(spark: SparkSession, data_dir: str, corporate: bool = False) -
 
 def author_statement_check(spark: SparkSession, data_dir: str, csv_path: str | None = None,
                            include_deleted: bool = True) -> DataFrame:
-    parsed = parsed_biblio(spark, data_dir, include_deleted)
+    parsed = parsed_biblio(case_sensitive(spark), data_dir, include_deleted)
     report = R.author_statement_check(parsed, C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)
@@ -64,7 +65,7 @@ def author_statement_check(spark: SparkSession, data_dir: str, csv_path: str | N
 
 def author_match_initials(spark: SparkSession, data_dir: str, csv_path: str | None = None,
                           include_deleted: bool = True) -> DataFrame:
-    parsed = parsed_biblio(spark, data_dir, include_deleted)
+    parsed = parsed_biblio(case_sensitive(spark), data_dir, include_deleted)
     report = R.author_match_initials(parsed, C.context_columns(F.col("rec")))
     if csv_path:
         report_export(report, csv_path)

@@ -68,6 +68,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/" + name
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder that later processes with the same configuration find again.
+
+    Spark makes a new sub-folder of the checkpoint folder for each process, so
+    this one stands beside those.
+    """
+    current = ensure_checkpoint_dir(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return fs.join(configured or current, name)
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that tells column names apart by case, as ``Author`` and ``author``."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and other.conf.isModifiable(key):
+            other.conf.set(key, value)
+    other.conf.set("spark.sql.caseSensitive", "true")
+    return other
+
+
 class WrittenTables:
     """Intermediate tables, each written once as Parquet under a new folder of the shared checkpoint folder.
 
