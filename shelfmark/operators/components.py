@@ -38,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now = tables.write(neat(edges))
     seen = digest(now)
     while seen[0]:
-        # Large star: link every larger neighbour of v to the least of v and its neighbours.
-        large = neat(with_least(both_ways(now)).where("u > v").select(F.col("u").alias("a"), F.least("v", "m").alias("b")))
+        # Large star: link every larger neighbour u of v to the least of v and its neighbours, which is below u.
+        large = with_least(both_ways(now)).where("u > v").select(F.least("v", "m").alias("a"), F.col("u").alias("b"))
         # Small star: link v and its smaller neighbours to the least of them; (a, b) has a < b.
         small = with_least(large.select(F.col("b").alias("v"), F.col("a").alias("u")))
         after = tables.write(neat(small.select(F.col("u").alias("a"), F.col("m").alias("b")).unionByName(
