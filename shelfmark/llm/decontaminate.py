@@ -20,14 +20,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shelfmark.llm.frames import share, unused_name
+from shelfmark.session import written
 
 WINDOW = 10
 BLOCK_WORDS = 200_000  # item words in one automaton, some 100 MB in a worker
@@ -239,22 +237,40 @@ def hit_words(found: Column) -> Column:
     return total["n"].cast("long")
 
 
-@F.arrow_udf(StringType())
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The texts less their spans; NULL stays NULL."""
-    out = texts.to_pylist()
-    for row in np.flatnonzero(pc.greater(pc.list_value_length(spans), 0)).tolist():
-        text, parts, at = out[row], [], 0
-        for span in spans[row].as_py():
-            parts.append(text[at:max(at, span["start"])])
-            at = max(at, span["end"])
-        out[row] = "".join([*parts, text[at:]])
-    return pa.array(out, pa.string())
-
-
-def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", max_share: float = MAX_SHARE, **options) -> DataFrame:
-    """``docs`` without the passages found, and without texts that consist of them by more than ``max_share``."""
-    found = unused_name(docs, "found")
-    marked = find_items(docs, items, text, found=found, **options)
-    kept = marked.where(hit_words(F.col(found)) <= F.col(found)["n_words"] * max_share)
-    return kept.withColumn(text, without_spans(text, F.col(found)["spans"])).select(*docs.columns)
+def remover(spark: SparkSession, block: list, window: int, max_share: float) -> Callable[[Column | str], Column]:
+    """A column function: text to (kept, text), the text less its hits; not kept if they are over ``max_share`` of its words."""
+    shared = share(spark, ItemAutomaton(block, window))
+
+    def left(text: str | None) -> dict:
+        words = words_of(text)
+        runs, _ = shared.value.find(words)
+        if sum(b - a for a, b in runs) > max_share * len(words):
+            return {"kept": False, "text": None}
+        if runs:
+            ends, parts, at = [m.span() for m in WORD.finditer(text)], [], 0
+            for a, b in runs:
+                parts.append(text[at:ends[a][0]])
+                at = ends[b - 1][1]
+            text = "".join([*parts, text[at:]])
+        return {"kept": True, "text": text}
+
+    @F.arrow_udf("kept boolean, text string")
+    def remove(texts: pa.Array) -> pa.Array:
+        return pa.array(map(left, map(pa.StringScalar.as_py, texts)), pa.struct([("kept", pa.bool_()), ("text", pa.string())]))
+
+    return remove
+
+
+def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
+                 max_share: float = MAX_SHARE, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``docs`` without the passages found, and without texts that consist of them by more than ``max_share``.
+
+    Further blocks of items work on what the ones before have left, written in
+    between, so that one automaton is in memory at a time.
+    """
+    left, columns = unused_name(docs, "left"), docs.columns
+    for k, block in enumerate(item_blocks(items, item_key, item_text, window, block_words)):
+        rows = written(docs, "decontaminated") if k else docs
+        docs = rows.withColumn(left, remover(docs.sparkSession, block, window, max_share)(text)).where(F.col(left)["kept"]).withColumn(
+            text, F.col(left)["text"]).select(*columns)
+    return docs
