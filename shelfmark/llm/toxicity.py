@@ -30,6 +30,7 @@ from shelfmark.llm.frames import labelled_sample, share
 SAMPLE_PER_CLASS = 3_000  # documents of either label that the weights are fitted on
 LEAST_DOCUMENTS = 8  # sample documents a feature must occur in
 STEM_BYTES = 4
+DOUBT = -3.0  # log odds below which a sentence is clearly harmless
 STEPS = 80
 PENALTY = 5e-4
 MAX_WORDS = 100_000  # words whose weight a worker remembers
@@ -120,15 +121,22 @@ def fit(docs: list[tuple[str, int]]) -> ToxicityModel:
 
 
 def score_text(text: str, bias: float, weight: Callable[[bytes], float]) -> tuple[float, list[dict]]:
-    """The document's score, and start, end and score of each sentence that is more likely toxic than not."""
-    harm, found = 0.0, []
+    """The document's score, and start, end and score of each sentence that is more likely toxic than not.
+
+    Of the sentences that are clearly harmless only the worst counts: a very
+    long text has thousands, whose small chances would add up.
+    """
+    harm, harmless, found = 0.0, -math.inf, []
     for match in SENTENCE.finditer(text):
         if words := words_of(match[0]):
             z = bias + sum(map(weight, words))
+            if z < DOUBT:
+                harmless = max(harmless, z)
+                continue
             harm += math.log1p(math.exp(z)) if z < 30 else z
             if z >= 0:
                 found.append({"start": match.start(), "end": match.end(), "score": 1 / (1 + math.exp(-z))})
-    return -math.expm1(-harm), found
+    return -math.expm1(-harm - math.log1p(math.exp(harmless))), found
 
 
 def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column | str], Column]:
