@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.chat_format import let
+from shelfmark.llm.frames import unused_name
 
 WINDOW = 8
 LEAST_WORDS = 20
@@ -67,25 +68,50 @@ def text_measures(text: Column) -> Column:
         repeated_words(words).cast("long").alias("n_repeat_words")))
 
 
-def boilerplate_words(docs: DataFrame, key: str, text: str, host: str, most: int) -> DataFrame:
-    """(key, digest, n_lost): words in lines that more than ``most`` documents of a host share."""
-    distinct = F.array_distinct(F.transform(F.split(text, "\n"), lambda x: F.lower(F.trim(F.regexp_replace(x, SPACE, " ")))))
-    lines = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("digest")).alias("doc"), F.col(host).alias("host"),
+def normal_line(line: Column) -> Column:
+    return F.lower(F.trim(F.regexp_replace(line, SPACE, " ")))
+
+
+def boilerplate(docs: DataFrame, key: str, text: str, host: str, most: int) -> DataFrame:
+    """(_id, _digest, n_lost, lost): words and hashes of a document's lines that more than ``most`` documents of its host share."""
+    distinct = F.array_distinct(F.transform(F.split(text, "\n"), normal_line))
+    lines = docs.select(F.struct(F.col(key).alias("_id"), F.xxhash64(text).alias("_digest")).alias("doc"), F.col(host).alias("host"),
                         F.explode(F.filter(distinct, lambda x: x != "")).alias("line")).select(
         "doc", F.xxhash64("host", "line").alias("line"), F.size(F.split("line", " ")).alias("n"))
     shared = lines.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("first")).where(F.col("docs") > most)
     lost = lines.join(shared.select("line", "first"), "line").where(F.col("doc") != F.col("first"))
-    return lost.groupBy("doc").agg(F.sum("n").alias("n_lost")).select("doc.*", "n_lost")
+    return lost.groupBy("doc").agg(F.sum("n").alias("n_lost"), F.collect_set("line").alias("lost")).select("doc.*", "n_lost", "lost")
+
+
+def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < LEAST_WORDS) | (100 * n_repeat_words > MOST_REPEATED * n_words)
+
+
+def enough_left(n_words: Column, n_lost: Column) -> Column:
+    return n_words - n_lost >= LEAST_LEFT * n_words
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", most: int = LINE_DOCUMENTS) -> DataFrame:
     """(key, measures, n_lost, base_failed, kept) for every row."""
-    lost = boilerplate_words(docs, key, text, host, most).select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "n_lost")
+    lost = boilerplate(docs, key, text, host, most).select("_id", "_digest", "n_lost")
     measured = docs.select(F.col(key), F.xxhash64(text).alias("_own"), text_measures(F.col(text)).alias("m")).select(key, "_own", "m.*")
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    joined = measured.withColumn("base_failed", failed).join(
+    joined = measured.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words"))).join(
         lost, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")), "left")
     n_lost = F.coalesce("n_lost", F.lit(0))
     return joined.select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("n_words") - n_lost >= LEAST_LEFT * F.col("n_words"))).alias("kept"), n_lost.alias("n_lost"))
+        (~F.col("base_failed") & enough_left(F.col("n_words"), n_lost)).alias("kept"), n_lost.alias("n_lost"))
+
+
+def clean(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", most: int = LINE_DOCUMENTS) -> DataFrame:
+    """The rows that ``judge`` keeps, without the lines that many documents of their host share."""
+    measures, columns = unused_name(docs, "measures"), docs.columns
+    names = [unused_name(docs, name) for name in ("lost_id", "lost_digest", "n_lost", "lost")]
+    lost_id, lost_digest, n_lost, lost = map(F.col, names)
+    rows = docs.join(boilerplate(docs, key, text, host, most).toDF(*names),
+                     F.col(key).eqNullSafe(lost_id) & (F.xxhash64(text) == lost_digest), "left")
+    found = F.col(measures)
+    kept = rows.withColumn(measures, text_measures(F.col(text))).where(
+        ~base_failed(found["n_words"], found["n_repeat_words"]) & enough_left(found["n_words"], F.coalesce(n_lost, F.lit(0))))
+    own = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(lost, F.xxhash64(F.col(host), normal_line(x))))
+    return kept.withColumn(text, F.when(lost.isNull(), F.col(text)).otherwise(F.array_join(own, "\n"))).select(*columns)

@@ -45,3 +45,14 @@ def test_depleted_documents(spark):
     docs = spark.createDataFrame([(k, f"{shared}\nonly{k}", "a") for k in range(6)], "doc_id int, text string, source string")
     assert {r.doc_id for r in q.judge(docs, most=5).collect() if r.kept} == {0}
     assert q.judge(docs, most=6).where("kept").count() == 6
+
+
+def test_shared_lines_are_removed(spark):
+    own = ["\n\n".join(" ".join(f"doc{k}line{i}word{j}" for j in range(15)) for i in range(3)) for k in range(6)]
+    rows = [(k, f"Home  Menu\n{own[k]}\nhome menu ", "a", k) for k in range(5)]
+    rows += [(7, f"home menu\n{own[5]}", "b", 0), (8, None, "a", 0), (9, "home menu", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, lost int")
+    out = q.clean(docs, most=3)
+    assert out.columns == docs.columns
+    assert {r.doc_id: r.text for r in out.collect()} == {k: own[k] for k in range(1, 5)} | {0: rows[0][1], 7: rows[5][1]}
+    assert q.clean(docs.limit(0)).count() == 0
