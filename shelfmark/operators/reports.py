@@ -122,33 +122,38 @@ def isbn_ranges(groups: DataFrame) -> DataFrame:
 
 
 MAX_PREFIX_DIGITS = 12
+RULES = ("array<struct<group_seq:int,rule_pos:int,lo:int,hi:int,prefix:string,plen:int,length:int,range_text:string,"
+         "agency:string>>")
+
+
+def _fitting(rules: Column, plen: int) -> Column:
+    """The rules whose range holds the seven digits after a prefix of ``plen`` digits."""
+    window = F.rpad(F.substring("isbn13", plen + 1, 7), 7, "0").try_cast("int")
+    return F.filter(rules, lambda r: window.between(r["lo"], r["hi"]))
 
 
 def _with_agency(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Adds ``masked``, ``agency`` and ``range_text`` to validated candidates keyed by (bib_id, ord).
-
-    Each valid ISBN is offered under every prefix length and equi-joined to
-    the range table on the prefix digits; the seven-digit window
-    after the prefix (right-padded with zeros) must fall in the range. The
-    first match by (group_seq, rule_pos) wins. Other rows pass with one
-    unmatched offer. All offers of a candidate come from one input row, so the
-    map-side partial aggregate already reduces them to one row per candidate
-    before the single shuffle; carried columns ride along as ``any_value``.
+    """Adds ``masked``, ``agency`` and ``range_text`` to validated candidates.
+
+    A valid ISBN looks up its first digits once for each prefix length that
+    the range table has; a prefix is one row with all its rules, so rows are
+    neither multiplied nor regrouped and their context stays in place. The
+    seven-digit window after the prefix (right-padded with zeros) must fall in
+    the range. The first match by (group_seq, rule_pos) wins.
     """
     valid = F.col("validity") == "Valid"
-    offered = rows.select("*", F.explode_outer(F.when(valid, F.sequence(F.lit(1), F.lit(MAX_PREFIX_DIGITS))))
-                          .alias("plen"))
-    offered = offered.withColumn("prefix_digits", F.substr(F.col("isbn13"), F.lit(1), F.col("plen")))
-    r = ranges.select("prefix_digits", F.col("prefix").alias("_prefix"), "lo", "hi", F.col("length").alias("_len"),
-                      F.col("range_text").alias("_range"), F.col("agency").alias("_agency"), "group_seq", "rule_pos")
-    window = F.rpad(F.substr(F.col("isbn13"), F.col("plen") + 1, F.lit(7)), 7, "0").cast("int")
-    offered = offered.join(r, "prefix_digits", "left")
-    match = F.when(window.between(F.col("lo"), F.col("hi")), F.struct(
-        "group_seq", "rule_pos", F.col("_prefix").alias("prefix"), "plen", F.col("_len").alias("length"),
-        F.col("_range").alias("range_text"), F.col("_agency").alias("agency")))
+    plen = F.length("prefix_digits")
+    usable = ranges.where(plen.between(1, MAX_PREFIX_DIGITS))
+    by_prefix = usable.groupBy("prefix_digits").agg(F.collect_list(F.struct(
+        "group_seq", "rule_pos", "lo", "hi", "prefix", plen.alias("plen"), "length", "range_text", "agency")).cast(RULES).alias("rules"))
+    matches = [F.array().cast(RULES)]
+    joined = rows
+    for n in sorted(r.n for r in usable.select(plen.alias("n")).distinct().collect()):  # at most one row a length
+        rules = by_prefix.where(plen == n).select(F.col("prefix_digits").alias(f"_prefix{n}"), F.col("rules").alias(f"_rules{n}"))
+        joined = joined.join(rules, F.when(valid, F.substring("isbn13", 1, n)) == F.col(f"_prefix{n}"), "left")
+        matches.append(F.coalesce(_fitting(F.col(f"_rules{n}"), n), F.array().cast(RULES)))
+    joined = joined.select(*rows.columns, F.array_min(F.concat(*matches)).alias("m"))
     others = [c for c in rows.columns if c not in ("bib_id", "ord")]
-    # min() skips the non-matching (NULL) offers of each ISBN.
-    joined = offered.groupBy("bib_id", "ord").agg(F.min(match).alias("m"), *[F.any_value(c).alias(c) for c in others])
     m = F.col("m")
     c13 = F.col("isbn13")
     reg = F.substr(c13, m["plen"] + 1, m["length"])
@@ -174,8 +179,8 @@ def isbn_report(parsed_biblio: DataFrame, ranges: DataFrame, context: Sequence[t
     """The ISBN report: candidate, origin, masked and canonical forms, context, validity and agency.
 
     One pass: the record is parsed once, its context columns are read in the
-    same projection that explodes the candidates, and the agency look-up is
-    the only shuffle.
+    same projection that explodes the candidates, and the agency look-up joins
+    the small range table.
     """
     names = [n for n, _ in context]
     carry = [c.alias(n) for n, c in context if n != "bib_id"]
