@@ -7,9 +7,9 @@ survivors → merge worklist.
 Scale notes:
 
 * Pairs are built by equi-joins on block keys, never by an OR condition
-  (which plans as a nested loop). Heavy blocks are salted: the left side is
-  split into buckets and the right side replicated per bucket, so one hot
-  key is spread over many tasks while the pair set stays exact.
+  (which plans as a nested loop). Heavy blocks are cut on both sides and
+  their parts meet pair by pair, so one hot key is spread over many tasks
+  while the pair set stays exact.
 * Everything a pair needs (both sides' features and term frequencies) is
   carried through the blocking join, so there is no second join of pairs
   back to nodes.
@@ -129,31 +129,44 @@ def _side(df: DataFrame, suffix: str, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{c}{suffix}") for c in cols])
 
 
-def salted_self_join(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
-                     salt_threshold: int = 5000, max_salt: int = 512) -> DataFrame:
-    """Equi-join ``left.lkey = right.rkey`` with hot keys split across tasks.
+def grid_sides(left: DataFrame, right: DataFrame, lkey: str, rkey: str, part_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of ``grid_join`` with the row and column (_i, _j; _ir, _jr) of their cells.
 
-    Keys whose right-side count exceeds ``salt_threshold`` get
-    ``ceil(count / salt_threshold)`` salt buckets (at most ``max_salt``): left
-    rows pick a bucket by hashing their id, right rows are replicated into
-    every bucket. Each left/right row pair still meets exactly once, so the
-    result equals the plain join. The heavy-key table holds at most
-    ``rows / salt_threshold`` keys, so broadcasting it is bounded.
+    A key with more than ``part_rows`` rows on either side has its left rows
+    cut into ``ceil(n_left / part_rows)`` parts and its right rows likewise.
+    Each row belongs to one part of its own side and is copied to every part
+    of the other, so two rows meet exactly once and no cell has much over
+    ``part_rows`` rows a side. At most ``2 * rows / part_rows`` keys are hot,
+    which bounds the broadcast.
     """
-    heavy = (right.groupBy(F.col(rkey).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > salt_threshold)
-             .select("_k", F.least(F.ceil(F.col("_n") / salt_threshold), F.lit(max_salt)).cast("int").alias("_s")))
-    lh = left.join(F.broadcast(heavy), F.col(lkey) == F.col("_k"), "left").withColumn(
-        "_salt", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(F.col("id_l")), F.col("_s"))))
-    rh = right.join(F.broadcast(heavy), F.col(rkey) == F.col("_k"), "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_s").isNull(), F.array(F.lit(0)))
-                           .otherwise(F.sequence(F.lit(0), F.col("_s") - 1))))
-    lh = lh.drop("_k", "_s")
-    rh = rh.drop("_k", "_s").withColumnRenamed("_salt", "_salt_r")
-    return lh.join(rh, (F.col(lkey) == F.col(rkey)) & (F.col("_salt") == F.col("_salt_r"))).drop("_salt", "_salt_r")
-
-
-def pair_rows(keyed: DataFrame, salt_threshold: int = 5000) -> DataFrame:
+    def counts(df: DataFrame, key: str, n: str) -> DataFrame:
+        return df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias(n))
+
+    def parts(n: str) -> Column:
+        return F.ceil(F.col(n) / part_rows).cast("int")
+
+    hot = F.broadcast(counts(left, lkey, "_nl").join(counts(right, rkey, "_nr"), "_k").where(
+        F.greatest("_nl", "_nr") > part_rows).select("_k", parts("_nl").alias("_pl"), parts("_nr").alias("_pr")))
+
+    def dealt(df: DataFrame, key: str, row: str, own: str, other: str, cell: tuple[str, str]) -> DataFrame:
+        part = F.pmod(F.xxhash64(row), F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+        return df.join(hot, F.col(key) == F.col("_k"), "left").select(
+            *df.columns, part.alias(cell[0]), F.explode(copies).alias(cell[1]))
+
+    a = dealt(left, lkey, "id_l", "_pl", "_pr", ("_i", "_j"))
+    b = dealt(right, rkey, "id_r", "_pr", "_pl", ("_jr", "_ir"))
+    return a, b
+
+
+def grid_join(left: DataFrame, right: DataFrame, lkey: str, rkey: str, part_rows: int = 5000) -> DataFrame:
+    """Equi-join ``left.lkey = right.rkey`` with the pairs of a hot key dealt out over a grid of tasks."""
+    a, b = grid_sides(left, right, lkey, rkey, part_rows)
+    return a.join(b, (F.col(lkey) == F.col(rkey)) & (F.col("_i") == F.col("_ir")) & (F.col("_j") == F.col("_jr"))).drop(
+        "_i", "_j", "_ir", "_jr")
+
+
+def pair_rows(keyed: DataFrame, part_rows: int = 5000) -> DataFrame:
     """Candidate pairs with both sides' features, one row per pair with id_l < id_r.
 
     Rule 1: equal surname keys. Rule 2: left surname key equals right given
@@ -163,10 +176,10 @@ def pair_rows(keyed: DataFrame, salt_threshold: int = 5000) -> DataFrame:
     base = keyed.where(F.col("surname_key").isNotNull() | F.col("given_key").isNotNull())
     left = _side(base.where(F.col("surname_key").isNotNull()), "_l", cols)
     right1 = _side(base.where(F.col("surname_key").isNotNull()), "_r", cols)
-    rule1 = (salted_self_join(left, right1, "surname_key_l", "surname_key_r", salt_threshold)
+    rule1 = (grid_join(left, right1, "surname_key_l", "surname_key_r", part_rows)
              .where(F.col("id_l") < F.col("id_r")).withColumn("rule", F.lit(1)))
     right2 = _side(base.where(F.col("given_key").isNotNull()), "_r", cols)
-    rule2 = (salted_self_join(left, right2, "surname_key_l", "given_key_r", salt_threshold)
+    rule2 = (grid_join(left, right2, "surname_key_l", "given_key_r", part_rows)
              .where((F.col("id_l") < F.col("id_r"))
                     & (F.col("surname_key_r").isNull() | (F.col("surname_key_r") != F.col("surname_key_l"))))
              .withColumn("rule", F.lit(2)))
@@ -220,6 +233,11 @@ def with_levels(pairs: DataFrame, unit: str = "bytes") -> DataFrame:
     }).drop("_jw_e", "_jw_g")
 
 
+def narrow(pairs_with_levels: DataFrame) -> DataFrame:
+    """What scoring needs of a pair: ids, levels and the left form's term frequencies."""
+    return pairs_with_levels.select("id_l", "id_r", *LEVEL_COLUMNS.values(), "tf_full_name_l", "tf_roman_l")
+
+
 def comparison_vectors(pairs_with_levels: DataFrame) -> DataFrame:
     return pairs_with_levels.select("id_l", "id_r", *[F.col(c).cast("int") for c in LEVEL_COLUMNS.values()])
 
@@ -345,8 +363,18 @@ def _one_digit_apart_pairs(features: DataFrame, col: str, width: int = 4) -> int
     return int(r["n"] or 0)
 
 
+def _swapped_pairs(features: DataFrame) -> int:
+    """Unordered pairs of forms with different full names whose surname and given name are each other's."""
+    named = features.where("full_name is not null and entryname is not null and given is not null").groupBy(
+        "full_name", "entryname", "given").agg(F.count(F.lit(1)).alias("c"))
+    a, b = named.alias("a"), named.alias("b")
+    met = a.join(b, (F.col("a.entryname") == F.col("b.given")) & (F.col("a.given") == F.col("b.entryname")))
+    r = met.where(F.col("a.full_name") < F.col("b.full_name")).agg(F.sum(F.col("a.c") * F.col("b.c")).alias("n")).first()
+    return int(r["n"] or 0)
+
+
 def exact_u(features: DataFrame) -> dict[tuple[str, int], float]:
-    """Exact u of the exact-match fields (isni, roman) and the year fields, from value counts.
+    """Exact u of the exact-match fields (isni, roman), the year fields and equal or swapped names, from value counts.
 
     A uniform sample of pairs sees few pairs where both sides carry a rare
     field (a regnal numeral, say), so these shares are counted instead.
@@ -366,24 +394,31 @@ def exact_u(features: DataFrame) -> dict[tuple[str, int], float]:
             out[(field, 2)] = eq / total
             out[(field, 1)] = near / total
             out[(field, 0)] = 1 - (eq + near) / total
+    m, eq = _equal_pairs(features, "full_name")
+    if total := m * (m - 1) // 2:
+        out[("name", 4)] = eq / total
+        out[("name", 3)] = _swapped_pairs(features) / total
     return out
 
 
 def estimate_u(features: DataFrame, max_pairs: int = MAX_U_PAIRS, seed: int = 42) -> DataFrame:
     """u per (field, level): level shares among pairs whose level is not NULL (-1).
 
-    The name field is estimated from a random sample of at most ``max_pairs``
-    pairs; the other fields are counted exactly (``exact_u``). A level with
-    no pairs gets ``U_FLOOR``.
+    Only how the pairs of neither equal nor swapped names divide into levels of
+    similarity is estimated, from a random sample of at most ``max_pairs``
+    pairs; all else is counted exactly (``exact_u``). A level with no pairs
+    gets ``U_FLOOR``.
     """
     spark = features.sparkSession
+    shares = exact_u(features)
     sampled = with_levels(sample_pairs(features.select(
         *[c for c in PAIR_SIDE_COLUMNS if c in features.columns]), max_pairs, seed))
-    long = sampled.select(F.col(LEVEL_COLUMNS["name"]).alias("level")).where(F.col("level") >= 0)
-    counts = {r["level"]: r["n"] for r in long.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    shares = {("name", lv): counts.get(lv, 0) / total for lv in LEVELS["name"]} if total else {}
-    shares.update(exact_u(features))
+    level = F.col(LEVEL_COLUMNS["name"])
+    counts = {r["level"]: r["n"] for r in sampled.where(level.between(0, 2)).groupBy(level.alias("level")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    rest = 1 - shares.get(("name", 4), 0) - shares.get(("name", 3), 0)
+    for lv in (0, 1, 2):
+        shares[("name", lv)] = rest * counts.get(lv, 0) / max(sum(counts.values()), 1)
     rows = [(f, lv, float(max(shares.get((f, lv), U_FLOOR), U_FLOOR))) for f, levels in LEVELS.items() for lv in levels]
     return spark.createDataFrame(rows, "field string, level int, u double")
 

@@ -83,7 +83,7 @@ class LinkageRun:
     def __init__(self, spark: SparkSession, data_dir: str, max_u_pairs: int = L.MAX_U_PAIRS):
         self.spark = spark
         self.nodes_ckpt = keyed_nodes(spark, data_dir)
-        self.pairs = L.with_levels(L.pair_rows(self.nodes_ckpt)).checkpoint()
+        self.pairs = L.narrow(L.with_levels(L.pair_rows(self.nodes_ckpt))).checkpoint()
         self.prior = L.estimate_prior(self.nodes_ckpt).collect()[0]["prior"]
         self.u = L.estimate_u(self.nodes_ckpt, max_u_pairs)
         self.m_u = L.estimate_m(L.comparison_vectors(self.pairs), self.u, self.prior)

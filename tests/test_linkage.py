@@ -39,12 +39,21 @@ def test_candidate_pairs_equal_brute_force(spark):
     assert got == _brute_pairs(rows)
 
 
-def test_salting_keeps_the_pair_set(spark):
+def test_splitting_hot_keys_keeps_the_pair_set(spark):
     rows = _random_rows(2)
     keyed = _keyed(spark, rows)
-    plain = rows_of(L.pair_rows(keyed, salt_threshold=10_000).select("id_l", "id_r", "rule"))
-    salted = rows_of(L.pair_rows(keyed, salt_threshold=3).select("id_l", "id_r", "rule"))
-    assert plain == salted == _brute_pairs(rows)
+    plain = rows_of(L.pair_rows(keyed, part_rows=10_000).select("id_l", "id_r", "rule"))
+    split = rows_of(L.pair_rows(keyed, part_rows=3).select("id_l", "id_r", "rule"))
+    assert plain == split == _brute_pairs(rows)
+
+
+def test_hot_left_key_is_split(spark):
+    left = spark.range(200).selectExpr("id as id_l", "'S530' as k_l")
+    right = spark.range(3).selectExpr("id as id_r", "'S530' as k_r")
+    joined = L.grid_join(left, right, "k_l", "k_r", part_rows=20)
+    assert rows_of(joined.select("id_l", "id_r")) == sorted(itertools.product(range(200), range(3)))
+    cells = L.grid_sides(left, right, "k_l", "k_r", 20)[0].groupBy("_i", "_j").count().collect()
+    assert len(cells) == 10 and max(r["count"] for r in cells) < 40
 
 
 def _union_find(nodes, edges):
