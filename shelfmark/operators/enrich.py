@@ -2,8 +2,8 @@
 
 Remote look-ups are replaced by joins against landed responses and a triple
 dump. The triple table can be very large, so every look-up first restricts
-it by subject with a semi join whose key side is broadcast only when its row
-count is checked to be small.
+it by subject with a semi join. Keys that several look-ups share are written
+once, so Spark knows their size when it chooses the join.
 """
 
 from __future__ import annotations
@@ -18,16 +18,12 @@ from shelfmark.functions import marcbuild as B
 from shelfmark.functions.ids import dense_index
 from shelfmark.operators.joins import salted_join
 from shelfmark.operators.names import initials_of
+from shelfmark.session import written
 
-BROADCAST_KEYS_MAX = 2_000_000
 
-
-def restrict(df: DataFrame, col: str, keys: DataFrame, key_col: str, how: str = "left_semi") -> DataFrame:
-    """Semi (or anti) join on one key column; the key side is broadcast only below a checked size."""
-    k = keys.select(F.col(key_col).alias(col)).distinct()
-    if k.count() <= BROADCAST_KEYS_MAX:
-        k = F.broadcast(k)
-    return df.join(k, col, how)
+def restrict(df: DataFrame, col: str, keys: DataFrame, key_col: str) -> DataFrame:
+    """The rows of ``df`` whose ``col`` is among the keys."""
+    return df.join(keys.select(F.col(key_col).alias(col)).distinct(), col, "left_semi")
 
 
 # ---------------------------------------------------------------- ISNI
@@ -230,10 +226,10 @@ def wikidata_profiles(pending: DataFrame, triples: DataFrame, salt_threshold: in
     object for a large share of people), so the hop join salts objects with
     more than ``salt_threshold`` hops.
     """
-    ids = pending.select("wikidata_id").distinct()
+    ids = written(pending.select("wikidata_id").distinct(), "pending-profiles")
     own = restrict(triples.select("s", "p", "o", "lang"), "s", ids, "wikidata_id").distinct()
-    hops = own.where(F.col("p").isin(*HOP_PROPS)).select(F.col("s").alias("wikidata_id"), F.col("p").alias("via"),
-                                                         F.col("o").alias("obj"))
+    hops = written(own.where(F.col("p").isin(*HOP_PROPS)).select(
+        F.col("s").alias("wikidata_id"), F.col("p").alias("via"), F.col("o").alias("obj")), "profile-hops")
     objs = restrict(triples.select("s", "p", "o", "lang"), "s", hops, "obj").distinct()
     objs = objs.where(F.col("p").isin("wdt:P220", "wdt:P297", "rdfs:label"))
     two = salted_join(hops, objs.select(F.col("s").alias("obj"), F.col("p").alias("p2"), F.col("o").alias("o2"),
