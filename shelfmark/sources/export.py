@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def report_export(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header row and the frame's column order.
+    """UTF-8 CSV with a header row and the frame's column order, in a new folder.
 
     Spark writes one part file per partition, in parallel; NULL stays an empty
     field rather than the text 'None'.
@@ -18,7 +18,7 @@ def report_export(df: DataFrame, path: str) -> None:
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        (df.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+        (df.write.option("header", True).option("escape", '"').option("encoding", "UTF-8")
          .csv(path))
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
@@ -41,4 +41,4 @@ def worklist_export(links: DataFrame, path: str) -> None:
     headers = lines.select("server_id").distinct().select("server_id", F.lit(WORKLIST_HEADER).alias("line"))
     ordered = (lines.withColumn("_o", F.lit(1)).unionByName(headers.withColumn("_o", F.lit(0)))
                .repartition("server_id").sortWithinPartitions("server_id", "_o", "line"))
-    ordered.select("server_id", "line").write.mode("overwrite").partitionBy("server_id").text(path)
+    ordered.select("server_id", "line").write.partitionBy("server_id").text(path)

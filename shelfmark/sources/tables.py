@@ -65,8 +65,8 @@ def as_utc_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet; ``mode='append'`` adds rows in bulk."""
+def write_table(df: DataFrame, path: str, mode: str = "error", partition_by: list[str] | None = None) -> None:
+    """Write a new table as Parquet; existing data is never replaced. ``mode='append'`` adds rows in bulk."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
