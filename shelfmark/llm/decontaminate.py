@@ -23,9 +23,9 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfmark.llm.frames import share, unused_name
-from shelfmark.session import written
 
 WINDOW = 10
 BLOCK_WORDS = 200_000  # item words in one automaton, some 100 MB in a worker
@@ -237,6 +237,17 @@ def hit_words(found: Column) -> Column:
     return total["n"].cast("long")
 
 
+def cut(text: str, runs: list[tuple[int, int]]) -> str:
+    """``text`` less runs of its words, which are sorted; runs that overlap or touch go as one."""
+    ends, parts, at, upto = [m.span() for m in WORD.finditer(text)], [], 0, -1
+    for a, b in runs:
+        if a > upto:
+            parts.append(text[at:ends[a][0]])
+        if b > upto:
+            at, upto = ends[b - 1][1], b
+    return "".join([*parts, text[at:]])
+
+
 def remover(spark: SparkSession, block: list, window: int, max_share: float) -> Callable[[Column | str], Column]:
     """A column function: text to (kept, text), the text less its hits; not kept if they are over ``max_share`` of its words."""
     shared = share(spark, ItemAutomaton(block, window))
@@ -246,13 +257,7 @@ def remover(spark: SparkSession, block: list, window: int, max_share: float) ->
         runs, _ = shared.value.find(words)
         if sum(b - a for a, b in runs) > max_share * len(words):
             return {"kept": False, "text": None}
-        if runs:
-            ends, parts, at = [m.span() for m in WORD.finditer(text)], [], 0
-            for a, b in runs:
-                parts.append(text[at:ends[a][0]])
-                at = ends[b - 1][1]
-            text = "".join([*parts, text[at:]])
-        return {"kept": True, "text": text}
+        return {"kept": True, "text": cut(text, runs) if runs else text}
 
     @F.arrow_udf("kept boolean, text string")
     def remove(texts: pa.Array) -> pa.Array:
@@ -261,16 +266,28 @@ def remover(spark: SparkSession, block: list, window: int, max_share: float) ->
     return remove
 
 
+@F.arrow_udf(StringType())
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts less their spans; NULL stays NULL."""
+    rows = zip(map(pa.StringScalar.as_py, texts), map(pa.ListScalar.as_py, spans), strict=True)
+    return pa.array([cut(text, [(s["first"], s["last"]) for s in found]) if found else text for text, found in rows], pa.string())
+
+
 def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
                  max_share: float = MAX_SHARE, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` without the passages found, and without texts that consist of them by more than ``max_share``.
 
-    Further blocks of items work on what the ones before have left, written in
-    between, so that one automaton is in memory at a time.
+    One block of items is found and cut in a single step. Several blocks are
+    all searched in the original texts, and their hits are judged and cut
+    together, so the result does not depend on how items fall into blocks.
     """
-    left, columns = unused_name(docs, "left"), docs.columns
-    for k, block in enumerate(item_blocks(items, item_key, item_text, window, block_words)):
-        rows = written(docs, "decontaminated") if k else docs
-        docs = rows.withColumn(left, remover(docs.sparkSession, block, window, max_share)(text)).where(F.col(left)["kept"]).withColumn(
-            text, F.col(left)["text"]).select(*columns)
-    return docs
+    blocks = item_blocks(items, item_key, item_text, window, block_words)
+    block = next(blocks)
+    if next(blocks, None) is None:
+        left = unused_name(docs, "left")
+        return docs.withColumn(left, remover(docs.sparkSession, block, window, max_share)(text)).where(F.col(left)["kept"]).withColumn(
+            text, F.col(left)["text"]).select(*docs.columns)
+    found = unused_name(docs, "found")
+    marked = find_items(docs, items, text, item_key, item_text, found, window, block_words)
+    kept = marked.where(hit_words(F.col(found)) <= F.col(found)["n_words"] * max_share)
+    return kept.withColumn(text, without_spans(text, F.col(found)["spans"])).select(*docs.columns)

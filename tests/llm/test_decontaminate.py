@@ -47,3 +47,21 @@ def test_find_and_remove(spark, block_words):
     assert [r.text for r in left.orderBy("doc_id").collect()] == [
         "Start. ! End of a text with many more words of its own in it.", "a  is here among other words", "clean text", "", None, "clean text"]
     assert d.find_items(docs, items.limit(0)).where("size(found.spans) > 0").count() == 0
+
+
+@pytest.mark.parametrize("block_words", [15, 200_000])
+def test_removal_does_not_depend_on_blocks(spark, block_words):
+    def run(name, first, last):
+        return " ".join(f"{name}{k}" for k in range(first, last + 1))
+
+    items = [(1, run("w", 1, 15)), (2, run("w", 8, 22)), (3, run("x", 1, 15)), (4, run("y", 1, 15)), (5, run("z", 1, 12))]
+    texts = [
+        f"{run('own', 1, 30)} {run('w', 1, 22)} end",  # items overlap
+        f"{run('x', 1, 15)} {run('own', 1, 20)} {run('y', 1, 15)}",  # 60% in all, 30% each
+        f"{run('own', 1, 40)} {run('x', 1, 15)}, {run('y', 1, 15)} end",  # hits touch
+        f"{run('own', 1, 30)} {run('z', 1, 6)} {run('x', 1, 15)} {run('z', 7, 12)}"]  # what is left would be an item
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id int, text string")
+    left = d.remove_items(docs, spark.createDataFrame(items, "item_id int, text string"), block_words=block_words)
+    assert {r.doc_id: r.text for r in left.collect()} == {
+        0: f"{run('own', 1, 30)}  end", 2: f"{run('own', 1, 40)}  end",
+        3: f"{run('own', 1, 30)} {run('z', 1, 6)}  {run('z', 7, 12)}", 4: f"{run('own', 1, 30)}  end"}
