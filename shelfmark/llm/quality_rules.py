@@ -72,15 +72,34 @@ def normal_line(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(line, SPACE, " ")))
 
 
+def line_words(text: Column, host: Column) -> Column:
+    """(line, n) of each distinct line of a text: its hash within the host, and the words of all its occurrences.
+
+    Equal lines are sorted next to each other, so that long texts take no quadratic work.
+    """
+    lines = F.filter(F.transform(F.split(text, "\n"), normal_line), lambda x: x != "")
+    dealt = F.sort_array(F.transform(lines, lambda x: F.struct(F.xxhash64(host, x).alias("line"), F.size(F.split(x, " ")).cast("long").alias("n"))))
+
+    def summed(rows: Column) -> Column:
+        firsts = F.filter(F.transform(rows, lambda x, k: F.struct(x["line"].alias("line"), x["n"].alias("n"), k.alias("k"))),
+                          lambda x, k: ~x["line"].eqNullSafe(F.get(rows, k - 1)["line"]))
+        return let(firsts, lambda f: F.transform(f, lambda x, k: F.struct(
+            x["line"].alias("line"), (x["n"] * (F.coalesce(F.get(f, k + 1)["k"], F.size(rows)) - x["k"])).alias("n"))))
+
+    return let(dealt, summed)
+
+
 def boilerplate(docs: DataFrame, key: str, text: str, host: str, most: int) -> DataFrame:
-    """(_id, _digest, n_lost, lost): words and hashes of a document's lines that more than ``most`` documents of its host share."""
-    distinct = F.array_distinct(F.transform(F.split(text, "\n"), normal_line))
-    lines = docs.select(F.struct(F.col(key).alias("_id"), F.xxhash64(text).alias("_digest")).alias("doc"), F.col(host).alias("host"),
-                        F.explode(F.filter(distinct, lambda x: x != "")).alias("line")).select(
-        "doc", F.xxhash64("host", "line").alias("line"), F.size(F.split("line", " ")).alias("n"))
+    """(_id, _digest, n_lost, lost): words and hashes of a document's lines that more than ``most`` documents of its host share.
+
+    Rows with equal id, text and host are one here, and lose their lines once.
+    """
+    lines = docs.select(F.struct(F.col(key).alias("_id"), F.xxhash64(text, host).alias("_digest")).alias("doc"),
+                        F.explode(line_words(F.col(text), F.col(host))).alias("of")).select("doc", "of.line", "of.n")
     shared = lines.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("first")).where(F.col("docs") > most)
     lost = lines.join(shared.select("line", "first"), "line").where(F.col("doc") != F.col("first"))
-    return lost.groupBy("doc").agg(F.sum("n").alias("n_lost"), F.collect_set("line").alias("lost")).select("doc.*", "n_lost", "lost")
+    return lost.groupBy("doc").agg(F.collect_set(F.struct("line", "n")).alias("lost")).select(
+        "doc.*", F.aggregate("lost", F.lit(0).cast("long"), lambda total, x: total + x["n"]).alias("n_lost"), F.col("lost.line").alias("lost"))
 
 
 def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -94,7 +113,7 @@ def enough_left(n_words: Column, n_lost: Column) -> Column:
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", most: int = LINE_DOCUMENTS) -> DataFrame:
     """(key, measures, n_lost, base_failed, kept) for every row."""
     lost = boilerplate(docs, key, text, host, most).select("_id", "_digest", "n_lost")
-    measured = docs.select(F.col(key), F.xxhash64(text).alias("_own"), text_measures(F.col(text)).alias("m")).select(key, "_own", "m.*")
+    measured = docs.select(F.col(key), F.xxhash64(text, host).alias("_own"), text_measures(F.col(text)).alias("m")).select(key, "_own", "m.*")
     joined = measured.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words"))).join(
         lost, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")), "left")
     n_lost = F.coalesce("n_lost", F.lit(0))
@@ -109,7 +128,7 @@ def clean(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
     names = [unused_name(docs, name) for name in ("lost_id", "lost_digest", "n_lost", "lost")]
     lost_id, lost_digest, n_lost, lost = map(F.col, names)
     rows = docs.join(boilerplate(docs, key, text, host, most).toDF(*names),
-                     F.col(key).eqNullSafe(lost_id) & (F.xxhash64(text) == lost_digest), "left")
+                     F.col(key).eqNullSafe(lost_id) & (F.xxhash64(text, host) == lost_digest), "left")
     found = F.col(measures)
     kept = rows.withColumn(measures, text_measures(F.col(text))).where(
         ~base_failed(found["n_words"], found["n_repeat_words"]) & enough_left(found["n_words"], F.coalesce(n_lost, F.lit(0))))

@@ -56,3 +56,16 @@ def test_shared_lines_are_removed(spark):
     assert out.columns == docs.columns
     assert {r.doc_id: r.text for r in out.collect()} == {k: own[k] for k in range(1, 5)} | {0: rows[0][1], 7: rows[5][1]}
     assert q.clean(docs.limit(0)).count() == 0
+
+
+def test_every_occurrence_of_a_shared_line_is_lost_once_a_row(spark):
+    often = ["\n".join(f"Read more here\nown{k}x{i} text{k}x{i}" for i in range(10)) for k in range(5)]
+    menu = "home news about contact"
+    copied = menu + "\n" + " ".join(f"copy{j}" for j in range(36))
+    rows = [(k, text, "a") for k, text in enumerate(often)] + [(k, f"{menu}\n" + " ".join(f"d{k}w{j}" for j in range(36)), "b") for k in range(10, 15)]
+    rows += [(20, copied, "b")] * 6
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    out = {(r.doc_id, r.n_words, r.n_lost, r.kept) for r in q.judge(docs, most=3).collect()}
+    assert out == {(0, 50, 0, True), (10, 40, 0, True), (20, 40, 4, True)} | {(k, 50, 30, False) for k in range(1, 5)} | {
+        (k, 40, 4, True) for k in range(11, 15)}
+    assert sorted(r.doc_id for r in q.clean(docs, most=3).collect()) == [0, *range(10, 15), *[20] * 6]
