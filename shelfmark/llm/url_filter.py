@@ -29,11 +29,41 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` segments followed."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, x: F.when(x == ".", done).when(
+        x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(x))))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The address that ``target`` means on a page at ``base``; NULL if it is relative and ``base`` has no host, or if it is no page's."""
+    def start(pattern: str, of: Column = base) -> Column:
+        return F.regexp_extract(of, pattern, 0)
+
+    path = start(r"^[^?#]*", target)
+    folder = F.coalesce(F.nullif(start("^.*/", path_of(base)), F.lit("")), F.lit("/"))
+    whole = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (host_of(base) == ""), F.lit(None))
+            .when(target.startswith("//"), F.concat(start("^[^:]*:"), target))
+            .when(target.startswith("#"), F.concat(start("^[^#]*"), target))
+            .when(target.startswith("?"), F.concat(start("^[^?#]*"), target))
+            .otherwise(F.concat(start("^[^:]*://[^/?#]*"), without_dots(whole), F.regexp_extract(target, r"^[^?#]*(.*)", 1))))
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(a, b): each page's address and the one it names as canonical or refreshes to."""
+    """(a, b): each page's address and the one it names as canonical or refreshes to.
+
+    Relative targets are resolved against the page's address, or its ``base`` element if it has one.
+    """
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1)
-    return pages.select(F.col(url).alias("a"), F.explode(F.array(canonical, refresh)).alias("b")).where("b <> ''")
+    base = F.regexp_extract("html", r"""(?is)<base\b[^>]*\bhref=["']?([^"'\s>]+)""", 1)
+    links = pages.select(F.col(url).alias("a"), F.col(html).alias("html"), F.explode(F.array(canonical, refresh)).alias("b")).where("b <> ''")
+    based = links.select("a", "b", F.when(base != "", resolve(F.col("a"), base)).alias("base"))
+    return based.select("a", resolve(F.coalesce("base", "a"), F.col("b")).alias("b")).where("b is not null")
 
 
 def fit_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
