@@ -15,14 +15,17 @@ all responses; NULL ids rank lowest; line breaks in addresses are escaped.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_REVISIT = 1000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_header(key: str) -> Column:
-    """The WARC header block of a row with columns ``url``, ``sha1``, ``size`` and ``response``."""
+def record_header(key: str, date: str) -> Column:
+    """The WARC header block of a row with columns ``url``, ``sha1``, ``size`` and ``response``; ``date`` is in UTC, as 2024-01-31T12:00:00Z."""
     revisit = F.col("response").isNotNull()
 
     def line(name: str, value: Column) -> Column:
@@ -34,9 +37,9 @@ def record_header(key: str) -> Column:
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     return F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", name(F.col(key))), line("WARC-Target-URI", url),
+        line("WARC-Record-ID", name(F.col(key))), line("WARC-Date", F.lit(date)), line("WARC-Target-URI", url),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
-        F.when(revisit, line("WARC-Refers-To", name(F.col("response")))).otherwise(""),
+        F.when(revisit, F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)), line("WARC-Refers-To", name(F.col("response"))))).otherwise(""),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("size")).cast("string")), F.lit("\r\n"))
 
@@ -45,8 +48,10 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Write both tables under ``folder``, which must not hold an archive yet.
 
     Responses are chosen on digests alone; a payload crosses the network once,
-    after copies within a task have been put together.
+    after copies within a task have been put together. Pages have no date of
+    their own, so all records carry the time of writing.
     """
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     data = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     rows = pages.select(F.col(key), F.col(url).alias("url"), data.alias("payload"))
     rows.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
@@ -56,7 +61,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
         F.max(key).alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "response")
     chosen = heads.join(shared, "digest", "left").withColumn(
         "response", F.when(~F.col(key).eqNullSafe(F.col("response")), F.col("response")))
-    chosen.select(key, "digest", record_header(key).alias("header")).write.parquet(f"{folder}/records")
+    chosen.select(key, "digest", record_header(key, date).alias("header")).write.parquet(f"{folder}/records")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The archive restores every record and stores equal payloads once."""
 
 import hashlib
+import re
 
 from shelfmark.llm import warc_archive as w
 
@@ -24,3 +25,11 @@ def test_archive_round_trip(spark, tmp_path):
         assert f"Content-Length: {len(own)}\r\n" in r.header
     w.write_archive(pages.limit(0), f"{tmp_path}/empty")
     assert w.read_archive(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_required_header_fields(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/1", "p" * 1000), (2, "http://a/2", "p" * 1000)], "page_id int, url string, html string")
+    w.write_archive(pages, f"{tmp_path}/archive")
+    rows = w.read_archive(spark, f"{tmp_path}/archive").select("page_id", *(w.header_field(f"WARC-{x}").alias(x) for x in ("Date", "Profile"))).collect()
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r.Date) for r in rows)
+    assert {r.page_id: r.Profile for r in rows} == {1: w.SAME_PAYLOAD, 2: None}
