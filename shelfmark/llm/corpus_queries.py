@@ -7,13 +7,14 @@ for each. Long outputs (ids, texts, spans) are given as digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import (bpe, chat_format, decontaminate, quality_model, quality_rules, secret_scan, simhash, toxicity,
-                           url_filter, warc_archive)
+from shelfmark.llm import (bpe, chat_format, collocations, decontaminate, nearest, quality_model, quality_rules, secret_scan, simhash,
+                           token_alignment, toxicity, url_filter, warc_archive)
 from shelfmark.session import scratch_path
 from shelfmark.sources.tables import table_path
 
@@ -132,3 +133,24 @@ def warc_records(spark: SparkSession, folder: str) -> DataFrame:
     return warc_archive.read_archive(spark, archive).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
         field("WARC-Type").alias("record_type"), refers.cast("long").alias("refers_to"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    found = nearest.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("neighbour").alias("vec_id"), "score")
+
+
+def hex_digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    return token_alignment.align(read(spark, folder, "documents"), *files, tell=hex_digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words bind best."""
+    return collocations.collocations(read(spark, folder, "documents"))
