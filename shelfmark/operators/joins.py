@@ -39,3 +39,14 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column, thre
     if nulls is not None:
         joined = joined.unionByName(nulls, allowMissingColumns=True)
     return joined
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has each key once; NULL where it has none.
+
+    A table that was just grouped by the key would meet the rows where it lies,
+    and a hot key's rows would stay in one task. Dealing it out anew leaves a plain
+    shuffle on both sides, which adaptive execution can split.
+    """
+    other = next(c for c in table.columns if c not in on)
+    return rows.join(table.repartition(other, *on), on, "left")

@@ -6,12 +6,17 @@ each job is a single scan-and-project stage until an aggregate is asked for.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.operators import authority_links as A
 from shelfmark.operators import names as N
+from shelfmark.session import scratch_path, written
 from shelfmark.sources import marcxml as X
 from shelfmark.sources import tables as T
+from shelfmark.sources.stored import StoredTable
 
 REPROCESS_SERVER = 7
 
@@ -46,26 +51,21 @@ def normalized_forms(spark: SparkSession, data_dir: str, fold: bool = False,
     return N.normalize_forms(N.name_forms(X.with_parsed(auth), carry=carry), fold=fold, carry=carry)
 
 
-def normalize_authorities(spark: SparkSession, data_dir: str, output_path: str | None = None,
-                          stored_path: str | None = None, include_deleted: bool = True) -> DataFrame:
+def normalize_authorities(spark: SparkSession, data_dir: str, stored_path: str | None = None, include_deleted: bool = True) -> DataFrame:
     """Normalise every personal authority and replace the stored forms of each processed authority.
 
-    With ``stored_path`` the existing name-form table is read and every
-    processed authority's forms are replaced (even by none); the result is
-    written to ``output_path`` when given.
+    ``stored_path`` names the stored name-form table. The forms of every
+    processed authority are replaced there, even by none; forms of others stay.
     """
     auth = T.read_table(spark, data_dir, T.AUTH)
     if not include_deleted:
         auth = auth.where(~F.col("deleted"))
     fresh = normalized_forms(spark, data_dir, auth=auth)
-    if stored_path:
-        stored = spark.read.parquet(stored_path)
-        result = N.replace_name_forms(stored, fresh, auth.select("auth_id"))
-    else:
-        result = fresh
-    if output_path:
-        T.write_table(result, output_path)
-    return result
+    if not stored_path:
+        return fresh
+    table = StoredTable(spark, stored_path)
+    table.replace(N.replace_name_forms(table.read(), fresh, auth.select("auth_id")) if table.exists() else fresh)
+    return table.read()
 
 
 def replace_name_forms(spark: SparkSession, data_dir: str, server_id: int = REPROCESS_SERVER) -> DataFrame:
@@ -92,3 +92,26 @@ def approx_distinct_names(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     forms = normalized_forms(spark, data_dir)
     return forms.groupBy("server_id").agg(
         F.approx_count_distinct("full_name", rsd).alias("est_distinct"), F.count(F.lit(1)).alias("n_forms"))
+
+
+def heading_link_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An authority record for each personal heading of a live record that cites none that works."""
+    auth = T.read_table(spark, data_dir, T.AUTH)
+    forms = normalized_forms(spark, data_dir, auth=auth.where(~F.col("deleted")), carry=("source_authid",))
+    return A.heading_link_proposals(X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO)), auth, forms, T.read_table(spark, data_dir, T.SERVERS))
+
+
+def authority_usage_refresh(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Recount how many live records of its library cite each authority, and store the counts.
+
+    ``table_path`` names the stored authority table whose ``used_count`` is
+    replaced in place. Where it holds none yet, or none is named (then it is a new
+    folder of the checkpoint folder), catalog_auth is stored there first.
+    """
+    table = StoredTable(spark, table_path or scratch_path(spark, f"auth-{uuid.uuid4().hex}"))
+    if not table.exists():
+        table.replace(T.read_table(spark, data_dir, T.AUTH))
+    auth = table.read()
+    counts = written(A.usage_counts(X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO)), auth, T.read_table(spark, data_dir, T.SERVERS)), "usage")
+    table.replace(A.with_usage(auth, counts))
+    return counts

@@ -7,16 +7,22 @@ the optional output arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import marc as M
 from shelfmark.operators import catalog as C
+from shelfmark.operators import editions as E
 from shelfmark.operators import maintain as MT
+from shelfmark.operators.authority_links import headings
 from shelfmark.operators.joins import salted_join
+from shelfmark.session import scratch_path, written
 from shelfmark.sources import marcxml as X
 from shelfmark.sources import tables as T
 from shelfmark.sources.export import report_export
+from shelfmark.sources.stored import StoredTable
 
 
 # The same result stated in plain SQL over the same tables; the tests run it with DuckDB.
@@ -102,19 +108,9 @@ def catalog_server_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_update", "last_update")
 
 
-LINK_TAGS = ("700", "701", "702", "710")
-
-
 def authority_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do authority numbers ($3, else $9) in 700-702/710 headings point to stored, live authorities?"""
-    pb = parsed_biblio(spark, data_dir)
-    fields = pb.where(F.col("rec").isNotNull()).select(
-        "bib_id", "server_id", F.posexplode(M.datafields(F.col("rec"))).alias("i", "f"))
-    f = F.col("f")
-    links = fields.where(f["_tag"].isin(*LINK_TAGS)).select(
-        "bib_id", "server_id", (F.col("i") + 1).cast("int").alias("field_pos"), f["_tag"].alias("tag"),
-        F.coalesce(M.first_nonblank_of_code(f, "3"), M.first_nonblank_of_code(f, "9")).alias("authno"),
-    ).where(F.col("authno").isNotNull())
+    links = headings(parsed_biblio(spark, data_dir)).where(F.col("authno").isNotNull()).drop("field")
     # One row per source_authid: a pre-aggregated, key-unique right side.
     auth = T.read_table(spark, data_dir, T.AUTH).groupBy(F.col("source_authid").alias("authno")).agg(
         F.sum(F.when(~F.col("deleted"), 1).otherwise(0)).cast("long").alias("n_live"),
@@ -125,3 +121,37 @@ def authority_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "bib_id", "server_id", "field_pos", "tag", "authno", "n_live", "n_deleted",
         F.when(F.col("n_live") > 0, F.lit("resolved")).when(F.col("n_deleted") > 0, F.lit("deleted_only"))
         .otherwise(F.lit("dangling")).alias("status"))
+
+
+TABLE_COLUMNS = ("bib_id", "server_id", "source_bibid", "lastupdated", "xmlrecord")
+
+
+def table_io(spark: SparkSession, data_dir: str, table_path: str | None = None, columns: tuple[str, ...] = TABLE_COLUMNS,
+             where: str | Column = "NOT deleted", limit: int | None = None) -> DataFrame:
+    """Scan a stored table by columns, condition and limit.
+
+    Where ``table_path`` holds no stored table yet, catalog_biblio is stored there
+    (by default, in a new folder of the checkpoint folder): its rows are appended
+    in bulk, and then replaced by the same rows sorted by server, so that later
+    scans for one server can skip most of the files.
+    """
+    table = StoredTable(spark, table_path or scratch_path(spark, f"biblio-{uuid.uuid4().hex}"))
+    if not table.exists():
+        table.append(T.read_table(spark, data_dir, T.BIBLIO))
+        table.replace(table.read().repartitionByRange("server_id", "bib_id").sortWithinPartitions("server_id", "bib_id"))
+    return table.scan(list(columns), where, limit)
+
+
+def union_editions(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    """One row per edition that live records of any library describe, with its holdings.
+
+    The map from bib_id to edition_id is kept as a stored table in
+    ``members_path``, or in a new folder of the checkpoint folder.
+    """
+    parsed = parsed_biblio(spark, data_dir)
+    # Both are read several times; written once, their XML is parsed once.
+    records = written(E.edition_records(parsed).select("bib_id", "server_id", "title", "author", "publisher", "date", "surname"), "editions")
+    isbns = written(E.edition_isbns(parsed), "edition-isbns")
+    members = StoredTable(spark, members_path or scratch_path(spark, f"edition-members-{uuid.uuid4().hex}"))
+    members.replace(E.edition_members(records, E.shared_keys(records, isbns)))
+    return E.merged_editions(records, isbns, members.read())

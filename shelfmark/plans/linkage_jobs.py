@@ -16,6 +16,7 @@ from shelfmark.plans.authority_jobs import normalized_forms
 from shelfmark.session import ensure_checkpoint_dir
 from shelfmark.sources import tables as T
 from shelfmark.sources.export import worklist_export
+from shelfmark.sources.stored import StoredTable
 
 RECORD_COLUMNS = ("source_authid", "used_count")
 
@@ -119,11 +120,11 @@ def match_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_matches(spark: SparkSession, data_dir: str, threshold: float = L.MATCH_THRESHOLD,
                     output_path: str | None = None) -> DataFrame:
-    """Cluster labels per form; with ``output_path`` the distinct (auth_id, cluster_id) table is overwritten."""
+    """Cluster labels per form; with ``output_path`` the stored (auth_id, cluster_id) table there is replaced."""
     clusters = LinkageRun(spark, data_dir).clusters(threshold)
     if output_path:
         clusters = clusters.checkpoint()
-        T.write_table(clusters.select("auth_id", "cluster_id").distinct(), output_path)
+        StoredTable(spark, output_path).replace(clusters.select("auth_id", "cluster_id").distinct())
     return clusters
 
 
@@ -155,7 +156,7 @@ def deduplicate_authorities(spark: SparkSession, data_dir: str, clusters_path: s
     run = LinkageRun(spark, data_dir)
     clusters = run.clusters().checkpoint()
     if clusters_path:
-        T.write_table(clusters.select("auth_id", "cluster_id").distinct(), clusters_path)
+        StoredTable(spark, clusters_path).replace(clusters.select("auth_id", "cluster_id").distinct())
     if params_path:
         T.write_table(run.parameters(), params_path)
     links = L.merge_worklist(L.select_survivors(clusters, run.nodes_ckpt), T.read_table(spark, data_dir, T.SERVERS))

@@ -71,16 +71,3 @@ def write_table(df: DataFrame, path: str, mode: str = "error", partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def scan(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
-         where: str | None = None, limit: int | None = None) -> DataFrame:
-    """Scan a table with chosen columns, an optional SQL predicate and an optional row limit."""
-    df = read_table(spark, data_dir, name)
-    if where:
-        df = df.where(where)
-    if columns:
-        df = df.select(*columns)
-    if limit is not None:
-        df = df.limit(limit)
-    return df

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from shelfmark.plans import catalog_jobs, harvest_jobs, linkage_jobs
+from shelfmark.sources.stored import StoredTable
 from tests.conftest import rows_of
 
 
 def test_cluster_table_written(spark, small_dir, tmp_path):
     out = str(tmp_path / "clusters")
     clusters = linkage_jobs.cluster_matches(spark, small_dir, output_path=out)
-    written = spark.read.parquet(out)
-    assert rows_of(written) == rows_of(clusters.select("auth_id", "cluster_id").distinct())
+    assert rows_of(StoredTable(spark, out).read()) == rows_of(clusters.select("auth_id", "cluster_id").distinct())
+    linkage_jobs.cluster_matches(spark, small_dir, output_path=out)  # replaces the table
+    assert rows_of(StoredTable(spark, out).read()) == rows_of(clusters.select("auth_id", "cluster_id").distinct())
 
 
 def test_parameters_written(spark, small_dir, tmp_path):
@@ -27,8 +29,7 @@ def test_quarantine_and_marks_written(spark, small_dir, tmp_path):
     rejects = str(tmp_path / "rejects")
     got = catalog_jobs.record_quarantine(spark, small_dir, rejects_path=rejects)
     assert rows_of(spark.read.parquet(rejects)) == rows_of(got)
-    marks = str(tmp_path / "marks")
-    result = harvest_jobs.harvest_catalog(spark, small_dir, marks_path=marks)
+    result = harvest_jobs.harvest_catalog(spark, small_dir, str(tmp_path / "harvest"))
     want = result.groupBy("kind", "server_id").agg({"lastupdated": "max"}).collect()
-    written = {(r.kind, r.server_id): r.mark for r in spark.read.parquet(marks).collect()}
+    written = {(r.kind, r.server_id): r.mark for r in StoredTable(spark, str(tmp_path / "harvest" / "marks")).read().collect()}
     assert written == {(r[0], r[1]): r[2] for r in want}

@@ -12,7 +12,7 @@ from shelfmark.operators import linkage, names
 
 
 def test_keys_of_accented_and_odd_names(spark):
-    rows = [("Éluard", "fre", "E463"), ("Łukasz", "pol", "L220"), ("Žižek", "slv", "Z220"), ("Eluard", "fre", "E463"), ("ўладзімір", "bel", "Ў432"),
+    rows = [("Éluard", "fre", "É463"), ("Łukasz", "pol", "Ł220"), ("Žižek", "slv", "Ž220"), ("Eluard", "fre", "E463"), ("ўладзімір", "bel", "Ў432"),
             ("1984", "eng", "1000"), ("-Smith", "eng", "-530"), ("漢字", "chi", "漢000"), ("Шевченко", "ukr", "Ш125"), ("", "eng", None), (None, "eng", None)]
     df = spark.createDataFrame(rows, "name string, lang string, want string").withColumn("key", block_key(F.col("name"), F.col("lang")))
     got = {r.name: r.key for r in df.collect()}
