@@ -15,7 +15,7 @@ are built from higher-order array functions, so they run inside the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ RECORD_FIELDS = (
 )
 RECORD = f"struct<{RECORD_FIELDS.replace(' string', ':string').replace(' array', ':array')}>"
 
-# Wrapped in <collection>, as stored records are.
-COLLECTION_SCHEMA = f"record {RECORD}, _corrupt_record string"
+# Wrapped in <collection>, as stored records mostly are, or bare, as some are harvested.
+COLLECTION_SCHEMA = f"record {RECORD}, {RECORD_FIELDS}, _corrupt_record string"
 # A bare <record> root, as OAI-PMH metadata and ILS-DI payloads carry it.
 BARE_RECORD_SCHEMA = f"{RECORD_FIELDS}, _corrupt_record string"
 
@@ -52,9 +52,19 @@ def nonblank(c: Column) -> Column:
     return c.isNotNull() & (utrim(c) != "")
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def parse_collection(xml: Column) -> Column:
-    """``<collection><record>…</record></collection>`` text to (record, _corrupt_record)."""
-    return F.from_xml(xml, COLLECTION_SCHEMA, XML_OPTIONS)
+    """The text of a record, in a ``<collection>`` or on its own, to (record, _corrupt_record)."""
+    def of_either(parsed: Column) -> Column:
+        bare = F.when(parsed["leader"].isNotNull() | parsed["controlfield"].isNotNull() | parsed["datafield"].isNotNull(),
+                      bare_to_record(parsed))
+        return F.when(parsed.isNotNull(), F.struct(F.coalesce(parsed["record"], bare).alias("record"), parsed["_corrupt_record"].alias("_corrupt_record")))
+
+    return once(F.from_xml(xml, COLLECTION_SCHEMA, XML_OPTIONS), of_either)
 
 
 def parse_bare_record(xml: Column) -> Column:
@@ -136,7 +146,7 @@ def read_first(rec: Column, tag: str, codes: Sequence[str] | None = None) -> Col
     return F.nullif(_join_nonempty(per_field), F.lit(""))
 
 
-def _values_of_code(field: Column, code: str) -> Column:
+def values_of_code(field: Column, code: str) -> Column:
     """Non-NULL texts of every subfield with ``code``, in document order."""
     return F.transform(F.filter(subfields(field), lambda s: (s["_code"] == code) & s["_VALUE"].isNotNull()),
                        lambda s: s["_VALUE"])
@@ -144,7 +154,7 @@ def _values_of_code(field: Column, code: str) -> Column:
 
 def field_text_all(field: Column, codes: Sequence[str]) -> Column:
     """One field read in 'all' mode: every subfield of each code, code by code; joined text trimmed."""
-    parts = [_values_of_code(field, c) for c in codes]
+    parts = [values_of_code(field, c) for c in codes]
     return utrim(F.array_join(F.flatten(F.array(*parts)), " "))
 
 

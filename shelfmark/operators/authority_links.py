@@ -118,3 +118,31 @@ def heading_link_proposals(parsed_biblio: DataFrame, auth: DataFrame, forms: Dat
     unlinked = look_up(cited, numbers, ["host", "authno"]).where(F.col("works").isNull())
     people = authorities_by_name(with_library(forms, servers).where(F.col("host").isNotNull()))
     return propose(heading_names(unlinked), people)
+
+
+# ---------------------------------------------------------------- people
+
+def identified_people(forms: DataFrame, isni_records: DataFrame, servers: DataFrame) -> DataFrame:
+    """(host, authno, isni): the person that each live authority number of a library stands for.
+
+    A superseded ISNI becomes the lowest of those that replaced it.
+    """
+    own = with_library(forms, servers).where((F.col("isni") != "") & F.col("host").isNotNull()).select(
+        "host", F.col("source_authid").alias("authno"), "isni").distinct()
+    merged = isni_records.select(F.col("isni").alias("now"), F.explode("merged_isni").alias("isni")).groupBy("isni").agg(F.min("now").alias("now"))
+    replaced = merged.join(isni_records.select("isni"), "isni", "left_anti")
+    return look_up(own, replaced, ["isni"]).select("host", "authno", F.coalesce("now", "isni").alias("isni")).distinct()
+
+
+def person_bibliography(parsed_biblio: DataFrame, people: DataFrame, members: DataFrame, editions: DataFrame, servers: DataFrame) -> DataFrame:
+    """One row per person and edition: the person's roles, and how many records and libraries hold it."""
+    named = with_library(headings(parsed_biblio, PERSON_TAGS), servers).select(
+        "bib_id", "host", "authno", F.filter(F.transform(M.values_of_code(F.col("field"), "4"), M.utrim), lambda role: role != "").alias("roles"))
+    # Dealing people out by person leaves a plain shuffle on both sides, so that a much-cited number's headings can be split.
+    found = named.join(people.repartition("isni", "host", "authno"), ["host", "authno"]).join(members, "bib_id")
+    key = ["isni", "edition_id"]
+    roles = found.select(*key, F.explode("roles").alias("role")).groupBy(*key).agg(F.array_sort(F.collect_set("role")).alias("roles"))
+    held = found.select(*key, "host", "bib_id").distinct().groupBy(*key, "host").agg(F.count(F.lit(1)).alias("n")).groupBy(*key).agg(
+        F.sum("n").alias("n_records"), F.count(F.lit(1)).alias("n_libraries"))
+    return held.join(roles, key, "left").join(editions.select("edition_id", "title", "date"), "edition_id").select(
+        *key, "title", "date", F.coalesce("roles", F.array().cast("array<string>")).alias("roles"), "n_records", "n_libraries")

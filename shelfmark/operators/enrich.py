@@ -350,3 +350,54 @@ def profile_records(profiles: DataFrame) -> DataFrame:
     """Stored-profile rows: names, the authority record and the profile as JSON."""
     return profiles.select("wikidata_id", "name_en", "name_uk", "name_ru", wikidata_marc().alias("marcxml"),
                            F.to_json(F.struct(*[F.col(c) for c in PROFILE_COLUMNS])).alias("json"))
+
+
+# ---------------------------------------------------------------- proposals
+
+PROFILE_NAMES = {"name_en": "eng", "name_uk": "ukr", "name_ru": "rus"}
+
+
+def _holds(texts: Column, value: Column) -> Column:
+    """Whether any text has the value as a whole, with other signs or nothing around it."""
+    def spaced(text: Column) -> Column:
+        return F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    return F.exists(texts, lambda t: F.contains(spaced(t), spaced(value)))
+
+
+def authority_facts(forms: DataFrame) -> DataFrame:
+    """One row per authority with an ISNI: its languages, years of life and other ids.
+
+    ``forms`` are normalised name forms that carry ``known_ids``; the years are
+    those of the first 200 field.
+    """
+    dates = F.min_by("dates", F.when(F.col("field") == 200, F.col("id")))
+    return forms.where(F.col("isni") != "").groupBy("auth_id", "server_id", "isni").agg(
+        F.collect_set("lang").alias("langs"), F.first("known_ids").alias("known_ids"),
+        F.nullif(F.regexp_extract(dates, "[0-9]{4}", 0), F.lit("")).alias("birth_year"),
+        F.nullif(F.regexp_extract(dates, "-([0-9]{4})", 1), F.lit("")).alias("death_year"))
+
+
+def enrichment_proposals(facts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What a person's profile adds to an authority, and where the two disagree.
+
+    ``facts`` has the ``wikidata_id`` that each authority's ISNI leads to.
+    """
+    def item(name: str, value: Column, status: Column, stored: Column | None = None) -> Column:
+        stored = F.lit(None).cast("string") if stored is None else stored
+        return F.when(value.isNotNull() & (value != "") & status.isNotNull(), F.struct(
+            F.lit(name).alias("item"), status.alias("status"), stored.alias("stored"), value.alias("proposed")))
+
+    def add_unless(known: Column) -> Column:
+        return F.when(~known, F.lit("add"))
+
+    def year(name: str, date: str) -> Column:
+        stored, value = F.col(name), F.substring(date, 1, 4)
+        value = F.when(value.rlike("^[0-9]{4}$"), value)
+        return item(name, value, F.when(stored.isNull(), F.lit("add")).when(stored != value, F.lit("conflict")), stored)
+
+    items = [item(name, F.col(source), add_unless(_holds(F.col("known_ids"), F.col(source)))) for name, source in (("wikidata", "wikidata_id"), ("viaf", "viaf"))]
+    items += [year("birth_year", "birth_date"), year("death_year", "death_date")]
+    items += [item(name, F.col(name), add_unless(F.array_contains("langs", lang))) for name, lang in PROFILE_NAMES.items()]
+    found = facts.join(profiles.select("wikidata_id", "viaf", "birth_date", "death_date", *PROFILE_NAMES), "wikidata_id")
+    return found.select("auth_id", "server_id", "wikidata_id", F.explode(F.array_compact(F.array(*items))).alias("i")).select(
+        "auth_id", "server_id", "wikidata_id", "i.*")

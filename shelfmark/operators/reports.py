@@ -133,7 +133,7 @@ def _fitting(rules: Column, plen: int) -> Column:
 
 
 def _with_agency(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Adds ``masked``, ``agency`` and ``range_text`` to validated candidates.
+    """Adds ``masked``, ``agency``, ``range_text`` and ``registrant`` to validated candidates.
 
     A valid ISBN looks up its first digits once for each prefix length that
     the range table has; a prefix is one row with all its rules, so rows are
@@ -163,7 +163,8 @@ def _with_agency(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     check = F.when(is10, F.substring("canonical", 10, 1)).otherwise(F.substring(c13, 13, 1))
     masked = F.when(m.isNull(), F.col("canonical")).otherwise(F.concat_ws("-", head, reg, pub, check))
     return joined.select("bib_id", "ord", *others, masked.alias("masked"),
-                         m["agency"].alias("agency"), m["range_text"].alias("range_text"))
+                         m["agency"].alias("agency"), m["range_text"].alias("range_text"),
+                         F.when(m["length"] > 0, F.concat_ws("-", m["prefix"], reg)).alias("registrant"))
 
 
 def isbn_agency_join(validated: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -198,6 +199,26 @@ def isbn_report(parsed_biblio: DataFrame, ranges: DataFrame, context: Sequence[t
         .otherwise(F.lit("Unknown")).alias("Range"))
 
 
+def publisher_register(parsed_biblio: DataFrame, ranges: DataFrame) -> DataFrame:
+    """A row per ISBN registrant and agency: its usual name, all its names, its ISBNs and records.
+
+    Names are counted before they meet in one row, so a publisher with very many
+    records is no large group.
+    """
+    live = parsed_biblio.where(~F.col("deleted"))
+    candidates = isbn_extract(live, [M.read_first(F.col("rec"), "210", ["c"]).alias("publisher")])
+    valid = isbn_validate(candidates, keep=["datafield", "publisher"]).where((F.col("validity") == "Valid") & (F.col("datafield") == "010$a"))
+    found = _with_agency(valid, ranges).where(F.col("registrant").isNotNull() & F.col("agency").isNotNull())
+    key = ["registrant", "agency"]
+    records = found.select(*key, "bib_id", "publisher", "isbn13").distinct()
+    names = records.select(*key, "bib_id", "publisher").distinct().groupBy(*key, "publisher").agg(F.count(F.lit(1)).alias("n"))
+    usual = F.when(F.col("publisher").isNotNull(), F.struct(-F.col("n"), "publisher"))
+    named = names.groupBy(*key).agg(F.min_by("publisher", usual).alias("publisher"), F.array_sort(F.collect_set("publisher")).alias("names"),
+                                    F.sum("n").alias("n_records"))
+    isbns = records.select(*key, "isbn13").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("n_isbns"))
+    return named.join(isbns, key).select(*key, "publisher", "names", "n_isbns", "n_records")
+
+
 def isbn_cross_server_holdings(parsed_biblio: DataFrame) -> DataFrame:
     """Per valid ISBN-13 among live records: records, libraries, mentions and the least bib_id."""
     live = parsed_biblio.where(~F.col("deleted"))

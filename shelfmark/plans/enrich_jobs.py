@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions import marc as M
+from shelfmark.operators import authority_links as A
 from shelfmark.operators import enrich as E
+from shelfmark.operators import names as N
 from shelfmark.operators.joins import salted_join
 from shelfmark.plans.authority_jobs import normalized_forms
+from shelfmark.plans.catalog_jobs import union_editions
+from shelfmark.session import scratch_path, written
+from shelfmark.sources import marcxml as X
 from shelfmark.sources import tables as T
+from shelfmark.sources.stored import StoredTable
 
 # The same result stated in plain SQL over the same tables; the tests run it with DuckDB.
 WIKIDATA_ISNI_LINKING_SQL = """
@@ -127,6 +136,27 @@ def wikidata_profile_enrichment(spark: SparkSession, data_dir: str, profiles_pat
     return fresh
 
 
+def authority_enrichment_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cataloguers can add to live authorities, or must check, by the profile that the ISNI leads to."""
+    live = X.with_parsed(T.read_table(spark, data_dir, T.AUTH).where(~F.col("deleted")))
+    ids = F.flatten(F.transform(M.fields_with_tag(F.col("rec"), "035"), lambda f: M.values_of_code(f, "a")))
+    forms = N.normalize_forms(N.name_forms(live.withColumn("known_ids", ids), carry=("known_ids",)), carry=("known_ids",))
+    linked = wikidata_isni_linking(spark, data_dir).where(F.col("wikidata") != "").select("isni", F.col("wikidata").alias("wikidata_id"))
+    facts = written(E.authority_facts(forms).join(linked, "isni"), "authority-facts")
+    return E.enrichment_proposals(facts, E.wikidata_profiles(facts, T.read_table(spark, data_dir, T.TRIPLES)))
+
+
+def person_bibliography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editions that all libraries hold of each person with an ISNI, with the person's roles."""
+    servers, isni = T.read_table(spark, data_dir, T.SERVERS), T.read_table(spark, data_dir, T.ISNI)
+    auth = T.read_table(spark, data_dir, T.AUTH).where(~F.col("deleted"))
+    people = A.identified_people(normalized_forms(spark, data_dir, auth=auth, carry=("source_authid",)), isni, servers)
+    biblio = X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO).where(~F.col("deleted")))
+    members = scratch_path(spark, f"edition-members-{uuid.uuid4().hex}")
+    editions = union_editions(spark, data_dir, members)
+    return A.person_bibliography(biblio, people, StoredTable(spark, members).read(), editions, servers)
+
+
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server: personal authorities, those with a valid ISNI, stored, and linked to Wikidata."""
     names = normalized_forms(spark, data_dir)

@@ -70,3 +70,8 @@ def author_match_initials(spark: SparkSession, data_dir: str, csv_path: str | No
     if csv_path:
         report_export(report, csv_path)
     return report
+
+
+def publisher_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishers by ISBN registrant number, with all variants of their names."""
+    return R.publisher_register(parsed_biblio(spark, data_dir), isbn_ranges(spark, data_dir))
