@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import TypeVar
 
+import numpy as np
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +59,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, size: int,
     chosen = chosen.select(F.col(key).alias("_key"), "label")
     return docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(
         F.broadcast(chosen), F.col("_id") == F.col("_key")).select(F.col("_text").alias("text"), "label")
+
+
+def pack_deltas(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed by their differences; best for sorted ones."""
+    return zstandard.compress(np.diff(numbers, prepend=numbers.dtype.type(0)).tobytes(), 1)
+
+
+def unpack_deltas(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), kind), dtype=kind)

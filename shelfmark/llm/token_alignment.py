@@ -34,12 +34,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from shelfmark.llm.frames import pack_deltas as pack
 from shelfmark.llm.frames import share
+from shelfmark.llm.frames import unpack_deltas as unpack
 from shelfmark.session import written
 
 # How byte-level BPE splits a text before merging.
@@ -51,14 +52,6 @@ FAN_IN = 512  # runs that are merged at a time
 CROWDED = 4096  # links of a group from which its repeated ids are counted first
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff(numbers, prepend=numbers.dtype.type(0)).tobytes(), 1)
-
-
-def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.decompress(data), kind), dtype=kind)
-
-
 class Tokenizers:
     def __init__(self, ranks: bytes, pieces: bytes):
         self.first_bytes = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
