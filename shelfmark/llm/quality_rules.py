@@ -97,7 +97,8 @@ def boilerplate(docs: DataFrame, key: str, text: str, host: str, most: int) -> D
     lines = docs.select(F.struct(F.col(key).alias("_id"), F.xxhash64(text, host).alias("_digest")).alias("doc"),
                         F.explode(line_words(F.col(text), F.col(host))).alias("of")).select("doc", "of.line", "of.n")
     shared = lines.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("first")).where(F.col("docs") > most)
-    lost = lines.join(shared.select("line", "first"), "line").where(F.col("doc") != F.col("first"))
+    # Dealing the shared lines out anew leaves a plain shuffle on both sides of the join, so that a very common line can be split.
+    lost = lines.join(shared.select("line", "first").repartition("first", "line"), "line").where(F.col("doc") != F.col("first"))
     return lost.groupBy("doc").agg(F.collect_set(F.struct("line", "n")).alias("lost")).select(
         "doc.*", F.aggregate("lost", F.lit(0).cast("long"), lambda total, x: total + x["n"]).alias("n_lost"), F.col("lost.line").alias("lost"))
 
