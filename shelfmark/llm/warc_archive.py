@@ -59,7 +59,8 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
                         F.octet_length("payload").cast("long").alias("size"))
     shared = heads.where(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(
         F.max(key).alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "response")
-    chosen = heads.join(shared, "digest", "left").withColumn(
+    # Dealing the shared digests out anew leaves a plain shuffle on both sides of the join, so that a very common payload can be split.
+    chosen = heads.join(shared.repartition("response", "digest"), "digest", "left").withColumn(
         "response", F.when(~F.col(key).eqNullSafe(F.col("response")), F.col("response")))
     chosen.select(key, "digest", record_header(key, date).alias("header")).write.parquet(f"{folder}/records")
 
