@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shelfmark.llm.frames import bound_batches
+from shelfmark.llm.frames import bound_batches, unused_name
 from shelfmark.operators.components import connected_components
 from shelfmark.session import written
 
@@ -173,7 +173,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     labels = connected_components(links(distinct.select("print"), bits)).withColumnRenamed("node", "print")
     named = distinct.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
     groups = named.groupBy("label").agg(F.min("least").alias("component_id"))
-    of_print = named.select("print", "label").join(groups, "label").select("print", "component_id")
+    # Dealing the groups out anew leaves a plain shuffle on both sides of the join, so that a very large group can be split.
+    of_print = named.select("print", "label").join(groups.repartition("component_id", "label"), "label").select("print", "component_id")
     return prints.join(of_print, "print").select(F.col("id").alias(key), "print", "component_id")
 
 
@@ -184,8 +185,9 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", **options
     both, one of them is taken; only those rows are compared in full.
     """
     groups = near_duplicates(docs.select(F.struct(F.col(key).alias("k"), F.sha2(text, 256).alias("d")).alias("row"), text), "row", text, **options)
+    k, d, copies = (unused_name(docs, name) for name in ("kept_key", "kept_digest", "copies"))
     kept = groups.groupBy("component_id").agg(F.count(F.when(F.col("row") == F.col("component_id"), 1)).alias("copies")).select(
-        F.col("component_id")["k"].alias("_k"), F.col("component_id")["d"].alias("_d"), F.col("copies").alias("_copies"))
-    rows = docs.join(kept, F.col(key).eqNullSafe(F.col("_k")) & F.sha2(text, 256).eqNullSafe(F.col("_d")))
-    single = rows.where("_copies = 1").select(*docs.columns)
-    return single.unionByName(rows.where("_copies > 1").dropDuplicates(["_k", "_d"]).select(*docs.columns))
+        F.col("component_id")["k"].alias(k), F.col("component_id")["d"].alias(d), F.col("copies").alias(copies))
+    rows = docs.join(kept, F.col(key).eqNullSafe(F.col(k)) & F.sha2(text, 256).eqNullSafe(F.col(d)))
+    single = rows.where(F.col(copies) == 1).select(*docs.columns)
+    return single.unionByName(rows.where(F.col(copies) > 1).dropDuplicates([k, d]).select(*docs.columns))
