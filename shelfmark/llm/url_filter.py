@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.components import connected_components
+from shelfmark.sources.marcxml import parse_once
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -60,10 +61,13 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     """
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1)
-    base = F.regexp_extract("html", r"""(?is)<base\b[^>]*\bhref=["']?([^"'\s>]+)""", 1)
+    declared = F.regexp_extract("html", r"""(?is)<base\b[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     links = pages.select(F.col(url).alias("a"), F.col(html).alias("html"), F.explode(F.array(canonical, refresh)).alias("b")).where("b <> ''")
-    based = links.select("a", "b", F.when(base != "", resolve(F.col("a"), base)).alias("base"))
-    return based.select("a", resolve(F.coalesce("base", "a"), F.col("b")).alias("b")).where("b is not null")
+    # Each part is worked out once, by parse_once, however often an address is taken apart.
+    based = parse_once(links, declared, "declared").drop("html")
+    based = parse_once(based, F.when(F.col("declared") != "", resolve(F.col("a"), F.col("declared"))), "base")
+    based = parse_once(based, F.coalesce("base", "a"), "start")
+    return based.select("a", resolve(F.col("start"), F.col("b")).alias("b")).where("b is not null")
 
 
 def fit_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -88,7 +92,8 @@ def judge(pages: DataFrame, rules: DataFrame, links: DataFrame, key: str = "page
     groups = connected_components(links).withColumnRenamed("node", "url")
     # Allowed beats blocked within a group of aliases, as "allow" sorts before "block".
     by_group = groups.join(ruled, "url").groupBy("label").agg(F.min("verdict").alias("alias_verdict"))
-    aliases = groups.join(by_group, "label").select("url", "alias_verdict")
+    # Dealing the verdicts out anew leaves a plain shuffle on both sides of the join, so that a very large group can be split.
+    aliases = groups.join(by_group.repartition("alias_verdict", "label"), "label").select("url", "alias_verdict")
     verdicts = ruled.join(aliases, "url", "full").select(
         F.col("url").alias("_url"), "rule", F.coalesce("verdict", "alias_verdict").alias("verdict"))
     rows = pages.select(F.col(key), F.col(url).alias("_own"))
