@@ -80,7 +80,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     known = labels.where(~held_out & F.col("quality").isin(0, 1))
-    prior = known.agg(F.avg("quality")).first()[0] or 0.5
+    share_good = known.agg(F.avg("quality")).first()[0]
+    prior = 0.5 if share_good is None else share_good
     model = quality_model.train(docs, known.where("quality = 1"), docs.where(~held_out), prior)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.scorer(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LIKELY_GOOD).cast("int"))

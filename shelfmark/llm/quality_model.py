@@ -76,8 +76,9 @@ def train(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, prior: flo
     bound_batches(docs.sparkSession)
     sets = []
     for keys in (trusted, unlabelled):
-        chosen = F.broadcast(first_by_hash(keys, key, sample).withColumnRenamed(key, "_key"))
-        rows = docs.join(chosen, F.col(key) == F.col("_key")).select(make_up_of(text).alias("x")).collect()
+        chosen = F.broadcast(first_by_hash(keys, key, sample).select(F.col(key).alias("chosen")))
+        rows = docs.select(F.col(key).alias("own"), F.col(text).alias("text")).join(chosen, F.col("own") == F.col("chosen")).select(
+            make_up_of("text").alias("x")).collect()
         sets.append(np.array([r.x for r in rows], float).reshape(-1, len(KINDS) + 4))
     return fit(*sets, prior)
 
