@@ -9,7 +9,6 @@ checkpoint rather than from the raw records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.operators import linkage as L
 from shelfmark.plans.authority_jobs import normalized_forms
