@@ -51,13 +51,17 @@ def with_usage(auth: DataFrame, counts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- proposals
 
+def normalized_headings(found: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """Headings as normalised name forms, as if each were a 700 field of an authority record; ``auth_id`` holds the bib_id."""
+    forms = found.select(F.col("bib_id").alias("auth_id"), "server_id", "field_pos", F.lit(700).alias("field"),
+                         *[M.last_of_code(F.col("field"), c).alias(f"sub_{c}") for c in N.SUBFIELD_CODES],
+                         F.lit(None).cast("string").alias("isni_raw"), F.lit(None).cast("string").alias("f100"), *carry)
+    return N.normalize_forms(forms, carry=carry)
+
+
 def heading_names(found: DataFrame) -> DataFrame:
     """The normalised name of each heading: its surname and the first letter of its initials, as ``name``, and ``birth``."""
-    field = F.col("field")
-    forms = found.select(F.col("bib_id").alias("auth_id"), "server_id", "field_pos", F.lit(700).alias("field"),
-                         *[M.last_of_code(field, c).alias(f"sub_{c}") for c in N.SUBFIELD_CODES],
-                         F.lit(None).cast("string").alias("isni_raw"), F.lit(None).cast("string").alias("f100"), "tag", "host", "position")
-    return N.normalize_forms(forms, carry=("tag", "host", "position")).select(
+    return normalized_headings(found, ("tag", "host", "position")).select(
         F.col("auth_id").alias("bib_id"), "server_id", F.col("position").alias("field_pos"), "tag", "host", name_key().alias("name"), birth_year().alias("birth"))
 
 

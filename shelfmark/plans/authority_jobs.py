@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import authority_links as A
+from shelfmark.operators import authority_upkeep as U
 from shelfmark.operators import names as N
 from shelfmark.session import scratch_path, written
 from shelfmark.sources import marcxml as X
@@ -101,17 +102,35 @@ def heading_link_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.heading_link_proposals(X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO)), auth, forms, T.read_table(spark, data_dir, T.SERVERS))
 
 
+def open_table(spark: SparkSession, data_dir: str, name: str, path: str | None) -> tuple[StoredTable, DataFrame]:
+    """A stored table and its rows; while it holds none, those of the catalogue table ``name``.
+
+    Without ``path`` the table is a new folder of the checkpoint folder.
+    """
+    table = StoredTable(spark, path or scratch_path(spark, f"{name}-{uuid.uuid4().hex}"))
+    return table, table.read() if table.exists() else T.read_table(spark, data_dir, name)
+
+
 def authority_usage_refresh(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Recount how many live records of its library cite each authority, and store the counts.
 
     ``table_path`` names the stored authority table whose ``used_count`` is
-    replaced in place. Where it holds none yet, or none is named (then it is a new
-    folder of the checkpoint folder), catalog_auth is stored there first.
+    replaced in place; it is made from catalog_auth where there is none.
     """
-    table = StoredTable(spark, table_path or scratch_path(spark, f"auth-{uuid.uuid4().hex}"))
-    if not table.exists():
-        table.replace(T.read_table(spark, data_dir, T.AUTH))
-    auth = table.read()
+    table, auth = open_table(spark, data_dir, T.AUTH, table_path)
     counts = written(A.usage_counts(X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO)), auth, T.read_table(spark, data_dir, T.SERVERS)), "usage")
     table.replace(A.with_usage(auth, counts))
     return counts
+
+
+def heading_refresh(spark: SparkSession, data_dir: str, biblio_path: str | None = None) -> DataFrame:
+    """Personal headings that differ from the accepted name of the authority they cite.
+
+    Those with status 'refresh' are corrected in the stored bibliographic table in
+    ``biblio_path``, which is made from catalog_biblio where there is none.
+    """
+    table, biblio = open_table(spark, data_dir, T.BIBLIO, biblio_path)
+    found = written(U.outdated_headings(
+        X.with_parsed(biblio), X.with_parsed(T.read_table(spark, data_dir, T.AUTH)), T.read_table(spark, data_dir, T.SERVERS)), "headings")
+    table.replace(U.with_fields(biblio, found.where(F.col("status") == "refresh")))
+    return found.drop("field")

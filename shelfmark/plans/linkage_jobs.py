@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators import authority_upkeep as U
 from shelfmark.operators import linkage as L
-from shelfmark.plans.authority_jobs import normalized_forms
-from shelfmark.session import ensure_checkpoint_dir
+from shelfmark.plans.authority_jobs import normalized_forms, open_table
+from shelfmark.session import ensure_checkpoint_dir, written
+from shelfmark.sources import marcxml as X
 from shelfmark.sources import tables as T
 from shelfmark.sources.export import worklist_export
 from shelfmark.sources.stored import StoredTable
@@ -20,22 +22,24 @@ from shelfmark.sources.stored import StoredTable
 RECORD_COLUMNS = ("source_authid", "used_count")
 
 
-def features(spark: SparkSession, data_dir: str, checkpoint: bool = False) -> DataFrame:
+def features(spark: SparkSession, data_dir: str, checkpoint: bool = False, auth: DataFrame | None = None) -> DataFrame:
     """Linkage features; source_authid and used_count ride along from each form's own record.
 
+    ``auth`` takes the place of catalog_auth.
+
     With ``checkpoint`` the node table is written to the shared checkpoint
     folder, which cuts the long cleaning expressions out of later plans.
     """
-    feats = L.linkage_features(normalized_forms(spark, data_dir, carry=RECORD_COLUMNS)).select(*L.FEATURE_COLUMNS)
+    feats = L.linkage_features(normalized_forms(spark, data_dir, auth=auth, carry=RECORD_COLUMNS)).select(*L.FEATURE_COLUMNS)
     if checkpoint:
         ensure_checkpoint_dir(spark)
         feats = feats.checkpoint()
     return feats
 
 
-def keyed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_nodes(spark: SparkSession, data_dir: str, auth: DataFrame | None = None) -> DataFrame:
     """Checkpointed features with block keys and each form's own term frequencies."""
-    feats = features(spark, data_dir, checkpoint=True)
+    feats = features(spark, data_dir, checkpoint=True, auth=auth)
     tf = L.term_frequencies(feats)
     return L.phonetic_blocks(L.with_term_frequencies(feats, tf)).checkpoint()
 
@@ -80,9 +84,9 @@ def estimate_u(spark: SparkSession, data_dir: str, max_pairs: int = L.MAX_U_PAIR
 class LinkageRun:
     """One training-and-scoring run, sharing the checkpointed nodes and pairs."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, max_u_pairs: int = L.MAX_U_PAIRS):
+    def __init__(self, spark: SparkSession, data_dir: str, max_u_pairs: int = L.MAX_U_PAIRS, auth: DataFrame | None = None):
         self.spark = spark
-        self.nodes_ckpt = keyed_nodes(spark, data_dir)
+        self.nodes_ckpt = keyed_nodes(spark, data_dir, auth)
         self.pairs = L.narrow(L.with_levels(L.pair_rows(self.nodes_ckpt))).checkpoint()
         self.prior = L.estimate_prior(self.nodes_ckpt).collect()[0]["prior"]
         self.u = L.estimate_u(self.nodes_ckpt, max_u_pairs)
@@ -162,3 +166,26 @@ def deduplicate_authorities(spark: SparkSession, data_dir: str, clusters_path: s
     if worklist_path:
         worklist_export(links, worklist_path)
     return links
+
+
+def carry_out_merges(survivors: DataFrame, biblio_table: StoredTable, biblio: DataFrame, auth_table: StoredTable, auth: DataFrame, servers: DataFrame) -> DataFrame:
+    """Relink headings to the surviving authorities and soft-delete the merged ones in both stored tables; the relinked headings."""
+    merged = written(U.followed_merges(survivors, auth), "merged")
+    found = written(U.relinked_headings(X.with_parsed(biblio), merged, auth, servers), "relinked")
+    # Headings first: a run that stops in between can be repeated, as merged authorities are still found then.
+    biblio_table.replace(U.with_fields(biblio, found))
+    auth_table.replace(U.without_merged(auth, merged))
+    return found.drop("field")
+
+
+def authority_merge(spark: SparkSession, data_dir: str, biblio_path: str | None = None, auth_path: str | None = None) -> DataFrame:
+    """Merge duplicate authorities as following every merge link would; one row per relinked heading.
+
+    Both paths name stored tables, which are made from catalog_biblio and
+    catalog_auth where there are none.
+    """
+    biblio_table, biblio = open_table(spark, data_dir, T.BIBLIO, biblio_path)
+    auth_table, auth = open_table(spark, data_dir, T.AUTH, auth_path)
+    run = LinkageRun(spark, data_dir, auth=auth)
+    survivors = written(L.select_survivors(run.clusters(), run.nodes_ckpt), "survivors")
+    return carry_out_merges(survivors, biblio_table, biblio, auth_table, auth, T.read_table(spark, data_dir, T.SERVERS))
