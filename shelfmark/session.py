@@ -57,7 +57,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="shelfmark-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -114,6 +113,12 @@ class WrittenTables:
             fs.delete(self.spark, path)
         del self.paths[:-1]
 
+    def drop_all(self) -> None:
+        """Delete all tables, once nothing will read them again."""
+        for path in self.paths:
+            fs.delete(self.spark, path)
+        self.paths.clear()
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read from there."""
