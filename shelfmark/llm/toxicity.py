@@ -4,6 +4,9 @@ Multiple-instance learning: a sentence's score is a logistic function of its
 words' weights, and a document is toxic unless every sentence is harmless
 (noisy-or of the sentence scores). Maximising the likelihood of the document
 labels therefore finds the words, and so the sentences, that carry the label.
+Clearly harmless sentences take no part, in training as in scoring, unless a
+document has no other: a very long text has thousands, whose small chances would
+add up. Then the worst one counts.
 A word counts by its whole form and by its first letters, which generalises to
 unseen inflections.
 
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.frames import labelled_sample, share
 
 SAMPLE_PER_CLASS = 3_000  # documents of either label that the weights are fitted on
+LONGEST_SAMPLE = 20_000  # characters; longer texts are scored, but the weights are not fitted on them
 LEAST_DOCUMENTS = 8  # sample documents a feature must occur in
 STEM_BYTES = 4
 DOUBT = -3.0  # log odds below which a sentence is clearly harmless
@@ -75,9 +79,12 @@ class WordWeights(dict):
 
 
 def train(docs: DataFrame, labels: DataFrame, target: str = "toxic", per_class: int = SAMPLE_PER_CLASS,
-          key: str = "doc_id", text: str = "text") -> ToxicityModel:
-    """Fit sentence weights on at most ``per_class`` documents of either label."""
-    rows = labelled_sample(docs, labels, target, per_class, key, text).collect()
+          key: str = "doc_id", text: str = "text", longest: int = LONGEST_SAMPLE) -> ToxicityModel:
+    """Fit sentence weights on at most ``per_class`` documents of either label, none longer than ``longest``.
+
+    Both bounds together bound what the driver holds.
+    """
+    rows = labelled_sample(docs.where(F.length(text) <= longest), labels, target, per_class, key, text).collect()
     return fit([(r.text or "", r.label) for r in rows])
 
 
@@ -107,9 +114,10 @@ def fit(docs: list[tuple[str, int]]) -> ToxicityModel:
     w[-1] = -5.0
     for step in range(1, STEPS + 1):
         z = np.clip(w[-1] + np.bincount(row, w[column], sizes.sum()), -30, 30)
-        harm = np.add.reduceat(np.logaddexp(0, z), starts)  # minus the log chance that all sentences are harmless
+        counted = (z >= DOUBT) | (z == np.repeat(np.maximum.reduceat(z, starts), sizes))
+        harm = np.add.reduceat(counted * np.logaddexp(0, z), starts)  # minus the log chance that all sentences are harmless
         slope = np.where(label == 1, -1 / np.expm1(np.clip(harm, 1e-3, 30)), 1.0) / len(docs)
-        per_sentence = np.repeat(slope, sizes) / (1 + np.exp(-z))
+        per_sentence = counted * np.repeat(slope, sizes) / (1 + np.exp(-z))
         gradient = np.append(np.bincount(column, per_sentence[row], len(index)), per_sentence.sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
@@ -121,11 +129,7 @@ def fit(docs: list[tuple[str, int]]) -> ToxicityModel:
 
 
 def score_text(text: str, bias: float, weight: Callable[[bytes], float]) -> tuple[float, list[dict]]:
-    """The document's score, and start, end and score of each sentence that is more likely toxic than not.
-
-    Of the sentences that are clearly harmless only the worst counts: a very
-    long text has thousands, whose small chances would add up.
-    """
+    """The document's score, and start, end and score of each sentence that is more likely toxic than not."""
     harm, harmless, found = 0.0, -math.inf, []
     for match in SENTENCE.finditer(text):
         if words := words_of(match[0]):
@@ -136,7 +140,7 @@ def score_text(text: str, bias: float, weight: Callable[[bytes], float]) -> tupl
             harm += math.log1p(math.exp(z)) if z < 30 else z
             if z >= 0:
                 found.append({"start": match.start(), "end": match.end(), "score": 1 / (1 + math.exp(-z))})
-    return -math.expm1(-harm - math.log1p(math.exp(harmless))), found
+    return -math.expm1(-(harm or math.log1p(math.exp(harmless)))), found
 
 
 def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column | str], Column]:
