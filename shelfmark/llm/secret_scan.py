@@ -38,7 +38,9 @@ ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-
 SIZE = len(ALPHABET) + 1  # 0 stands for every other byte
 CODE_OF = np.zeros(256, np.uint8)
 CODE_OF[list(ALPHABET)] = np.arange(1, SIZE)
-LEAST_BITS = 24.0  # odds of 2**24 to 1 for a random string
+LEAST_BITS = 12.0  # odds of 2**12 to 1 for a random string
+LEAST_BITS_PER_CHAR = 0.5  # so that a long name is not taken for a secret for a few rare pairs
+UNSEEN = 0.02  # share of ordinary pairs that any letters may form: names in other languages, abbreviations
 WINDOW_CHARS = 1 << 22
 MASK = "[secret]"
 
@@ -70,6 +72,9 @@ class SecretModel:
         codes = CODE_OF[np.frombuffer(text.encode(), np.uint8)]
         return float(self.bits[codes[:-1], codes[1:]].sum())
 
+    def is_random(self, text: str) -> bool:
+        return self.score(text) >= max(LEAST_BITS, LEAST_BITS_PER_CHAR * len(text))
+
 
 def train(docs: DataFrame, text: str = "text") -> SecretModel:
     """Count character pairs inside and outside the rules' values, over all texts."""
@@ -96,13 +101,24 @@ def train(docs: DataFrame, text: str = "text") -> SecretModel:
 
 
 def model_of(random: np.ndarray, ordinary: np.ndarray) -> SecretModel:
-    """Conditional log2 ratios from pair counts; a prior of one uniform row keeps unseen pairs finite."""
+    """Conditional log2 ratios from pair counts, each model mixed with a uniform one.
+
+    Pairs at which names and paths are put together say nothing: those with a
+    separator, and a capital after a small letter. Capitals are as ordinary as the
+    same small letters. Repeated and consecutive characters are no sign of chance.
+    """
     chances = []
-    for counts in (random, ordinary):
-        inner = counts.reshape(SIZE, SIZE)[1:, 1:] + 1.0
-        chances.append(np.log2(inner / inner.sum(1, keepdims=True)))
+    for counts, uniform in ((random, 0.5), (ordinary, UNSEEN)):
+        inner = counts.reshape(SIZE, SIZE)[1:, 1:] + 0.01
+        chances.append(np.log2((1 - uniform) * inner / inner.sum(1, keepdims=True) + uniform / (SIZE - 1)))
     bits = np.zeros((SIZE, SIZE))
     bits[1:, 1:] = chances[0] - chances[1]
+    capital, small, separator = slice(1, 27), slice(27, 53), slice(63, SIZE)
+    bits[separator] = bits[:, separator] = bits[small, capital] = 0
+    bits[capital, capital] = np.minimum(bits[capital, capital], bits[small, small])
+    at = np.arange(1, SIZE)
+    for first, second in ((at, at), (at[:-1], at[1:]), (at[1:], at[:-1])):
+        bits[first, second] = np.minimum(bits[first, second], 0)
     return SecretModel(bits)
 
 
@@ -115,7 +131,7 @@ def find_secrets(text: str, model: SecretModel) -> list[tuple[int, int, int]]:
     for match in CANDIDATE.finditer(text):
         while end <= match.start():
             start, _, end = next(ruled)
-        if start >= match.end() and model.score(match[0]) >= LEAST_BITS:
+        if start >= match.end() and model.is_random(match[0]):
             added.append((match.start(), 3, match.end()))
     return sorted(found + added)
 

@@ -34,3 +34,16 @@ def test_model_finds_unnamed_secrets(spark):
     assert (out[1].clean, out[2].clean, out[3].clean) == (text.replace(hidden, s.MASK), None, "")
     assert out[2].found == out[3].found == []
     assert s.train(docs.limit(0)).score("abc") == 0
+
+
+def test_names_and_paths_are_no_secrets(spark, small_dir):
+    """Trained on real prose; the names and keys are made up for the test."""
+    random.seed(3)
+    model = s.train(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    names = """https/example/category/electronics-and-computers HttpServletRequestWrapperFactoryBean abcdefghijklmnopqrstuvwxyz
+        ABCDEFGHIJKLMNOPQRSTUVWXYZ AbstractSingletonProxyFactoryBean src/main/java/com/example/Application report-2024-01-15-final_version
+        IMG_20240115_123456 MAX_CONNECTION_POOL_SIZE kubernetes-cluster-production-eu-west-1 123456789012345678 ====================""".split()
+    assert [name for name in names if s.find_secrets(name, model)] == []
+    for size in (20, 40):
+        found = sum(bool(s.find_secrets(random_key(size), model)) for _ in range(500))
+        assert found >= 0.97 * 500
