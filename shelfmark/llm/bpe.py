@@ -37,8 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Memory bounds of one worker's tables; a full table is emptied and fills again.
-MAX_PIECES = 400_000
-MAX_PAIRS = 1_000_000
+MAX_PIECES = 200_000
+MAX_PAIRS = 400_000
 # A long text is split and looked up in windows of about this many characters.
 WINDOW_CHARS = 1 << 20
 DECODE_IDS = 1 << 16
