@@ -40,13 +40,13 @@ def shared_keys(records: DataFrame, isbns: DataFrame) -> DataFrame:
 def edition_members(records: DataFrame, keys: DataFrame) -> DataFrame:
     """(bib_id, edition_id): the lowest bib_id that a record reaches over shared keys, however long the chain.
 
-    Records are linked with their keys rather than with each other, so a key
-    that very many records share adds one link a record.
+    Each record is linked with the lowest one that has the same key, so a key
+    that very many records share adds one link a record, and a key of a single
+    record adds none.
     """
-    record = F.struct(F.lit(False).alias("is_key"), F.col("bib_id").alias("id"), F.lit("").alias("key"))
-    key = F.struct(F.lit(True).alias("is_key"), F.lit(0).cast("long").alias("id"), F.col("key").alias("key"))
-    found = connected_components(keys.select(record.alias("a"), key.alias("b"))).where(~F.col("node.is_key")).select(
-        F.col("node.id").alias("bib_id"), F.col("label.id").alias("edition_id"))
+    lowest = keys.groupBy("key").agg(F.min("bib_id").alias("a"))
+    links = look_up(keys, lowest, ["key"]).where("a <> bib_id").select("a", F.col("bib_id").alias("b"))
+    found = connected_components(links).select(F.col("node").alias("bib_id"), F.col("label").alias("edition_id"))
     return records.select("bib_id").join(found, "bib_id", "left").select("bib_id", F.coalesce("edition_id", "bib_id").alias("edition_id"))
 
 

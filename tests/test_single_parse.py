@@ -29,3 +29,11 @@ def test_shred_parses_each_record_once(spark, tables):
     assert parses(shredded) == 1
     one = [(1, "001", None, 0, None, "1"), (2, "200", " ", 1, "a", "Nights"), (2, "200", " ", 3, "f", "Lee")]
     assert rows_of(shredded.where("kind = 'biblio' AND record_id = 1"), ["field_pos", "tag", "ind1", "sub_pos", "code", "value"]) == one
+
+
+def test_edition_jobs_read_parsed_records(spark, tables, monkeypatch):
+    live = catalog_jobs.live_records(spark, tables)
+    assert parses(live) == 0
+    assert [r.bib_id for r in live.collect()] == [1]
+    monkeypatch.setattr(catalog_jobs, "parsed_biblio", None)  # from here on, nothing may parse them again
+    assert [(r.edition_id, r.title) for r in catalog_jobs.union_editions(spark, tables, parsed=live).collect()] == [(1, "Nights")]
