@@ -13,7 +13,7 @@ from shelfmark.operators import enrich as E
 from shelfmark.operators import names as N
 from shelfmark.operators.joins import salted_join
 from shelfmark.plans.authority_jobs import normalized_forms
-from shelfmark.plans.catalog_jobs import union_editions
+from shelfmark.plans.catalog_jobs import live_records, union_editions
 from shelfmark.session import scratch_path, written
 from shelfmark.sources import marcxml as X
 from shelfmark.sources import tables as T
@@ -151,9 +151,9 @@ def person_bibliography(spark: SparkSession, data_dir: str) -> DataFrame:
     servers, isni = T.read_table(spark, data_dir, T.SERVERS), T.read_table(spark, data_dir, T.ISNI)
     auth = T.read_table(spark, data_dir, T.AUTH).where(~F.col("deleted"))
     people = A.identified_people(normalized_forms(spark, data_dir, auth=auth, carry=("source_authid",)), isni, servers)
-    biblio = X.with_parsed(T.read_table(spark, data_dir, T.BIBLIO).where(~F.col("deleted")))
+    biblio = live_records(spark, data_dir)
     members = scratch_path(spark, f"edition-members-{uuid.uuid4().hex}")
-    editions = union_editions(spark, data_dir, members)
+    editions = union_editions(spark, data_dir, members, biblio)
     return A.person_bibliography(biblio, people, StoredTable(spark, members).read(), editions, servers)
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from shelfmark.plans import catalog_jobs
+from shelfmark.plans import catalog_jobs, enrich_jobs
+from shelfmark.sources import marcxml
 from tests.conftest import rows_of
 from tests.records import collection
 
@@ -37,3 +38,12 @@ def test_edition_jobs_read_parsed_records(spark, tables, monkeypatch):
     assert [r.bib_id for r in live.collect()] == [1]
     monkeypatch.setattr(catalog_jobs, "parsed_biblio", None)  # from here on, nothing may parse them again
     assert [(r.edition_id, r.title) for r in catalog_jobs.union_editions(spark, tables, parsed=live).collect()] == [(1, "Nights")]
+
+
+def test_bibliography_parses_records_once(spark, tables, monkeypatch):
+    spark.createDataFrame([(1, "library.example")], "server_id int, host string").write.parquet(f"{tables}/library_servers.parquet")
+    spark.createDataFrame([], "isni string, merged_isni array<string>").write.parquet(f"{tables}/isni_records.parquet")
+    parse, parsed = marcxml.with_parsed, []
+    monkeypatch.setattr(marcxml, "with_parsed", lambda df: parsed.append("bib_id" in df.columns) or parse(df))
+    assert enrich_jobs.person_bibliography(spark, tables).collect() == []
+    assert sorted(parsed) == [False, True]
